@@ -24,7 +24,7 @@ def round_ratio(num, den, digits: int) -> Column:
     num = _col(num).cast("long")
     den = _col(den).cast("long")
     scale = 10 ** digits
-    mag = (F.abs(num) * (2 * scale) + den).cast("decimal(38,0)") / (den * 2)
+    mag = F.try_divide((F.abs(num) * (2 * scale) + den).cast("decimal(38,0)"), den * 2)
     rounded = F.floor(mag).cast("long")
     signed = F.when(num < 0, -rounded).otherwise(rounded)
     return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
@@ -40,7 +40,7 @@ def scaled_ratio(num, den, digits: int, factor: int) -> Column:
     num = _col(num).cast("long")
     den = _col(den).cast("long")
     scale = 10 ** digits
-    rounded = F.floor((F.abs(num) * (2 * scale) + den).cast("decimal(38,0)") / (den * 2)).cast("long")
+    rounded = F.floor(F.try_divide((F.abs(num) * (2 * scale) + den).cast("decimal(38,0)"), den * 2)).cast("long")
     signed = F.when(num < 0, -rounded).otherwise(rounded)
     return F.when(den > 0, signed.cast("double") * F.lit(float(factor)) / F.lit(float(scale)))
 
