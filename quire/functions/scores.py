@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quire.functions.binding import bind
 from quire.functions.text import is_plain_decimal, ordered_replace, split_literal, strip_unicode_space
 
 # Literal repairs applied in order before the median rule: a garbled
@@ -49,21 +50,25 @@ def score_repaired(c) -> Column:
     return score_strict(ordered_replace(_col(c), PLUS_REPAIR_RULES))
 
 
-def list_median(pieces: Column) -> Column:
-    """Median of a numeric array: the middle value, or the mean of the middle two."""
-    ordered = F.array_sort(pieces)
+def _sorted_median(ordered: Column) -> Column:
     n = F.size(ordered)
-    lo = F.element_at(ordered, (F.floor((n - 1) / 2) + 1).cast("int"))
-    hi = F.element_at(ordered, (F.floor(n / 2) + 1).cast("int"))
+    lo = F.try_element_at(ordered, (F.floor((n - 1) / 2) + 1).cast("int"))
+    hi = F.try_element_at(ordered, (F.floor(n / 2) + 1).cast("int"))
     return F.when(n > 0, (lo + hi) / 2)
 
 
+def list_median(numbers: Column) -> Column:
+    """Median of a numeric array: the middle value, or the mean of the middle two."""
+    return bind(F.array_sort(numbers), _sorted_median)
+
+
 def score_full(c, rules: Sequence[tuple[str, str]] = SCORE_REPAIR_RULES, sep: str = ", ") -> Column:
     """Strategy 2: repaired text, split into numbers, reduced to their median."""
     repaired = ordered_replace(_col(c), rules)
     pieces = F.transform(split_literal(repaired, sep), lambda p: strip_unicode_space(p))
-    numbers = F.transform(pieces, lambda p: p.cast("double"))
-    return F.when(F.forall(pieces, lambda p: is_plain_decimal(p)), list_median(numbers))
+    return bind(pieces, lambda ps: F.when(
+        F.forall(ps, lambda p: is_plain_decimal(p)),
+        list_median(F.transform(ps, lambda p: p.cast("double")))))
 
 
 def score_by_strategy(c, strategy: int) -> Column:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quire.functions.binding import bind
+
 ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,3})?$"
 MDY_FORM = r"^([0-9]{1,2}) ([0-9]{1,2}) ([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
@@ -20,22 +22,26 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _field(text: Column, form: str, idx: int) -> Column:
-    return F.regexp_extract(text, form, idx)
-
-
 def parse_submission_time(c) -> Column:
-    """Timestamp (without zone) for either export form; null when the text fits neither."""
+    """Timestamp (without zone) for either export form; null when the text fits neither.
+
+    The text is checked against each form, and its digit groups are extracted
+    once and shared by both constructions.
+    """
     text = _col(c)
-    iso_seconds = F.concat(_field(text, ISO_FORM, 6), _field(text, ISO_FORM, 7)).cast("decimal(8,6)")
-    iso = F.try_make_timestamp_ntz(
-        _field(text, ISO_FORM, 1).cast("int"), _field(text, ISO_FORM, 2).cast("int"),
-        _field(text, ISO_FORM, 3).cast("int"), _field(text, ISO_FORM, 4).cast("int"),
-        _field(text, ISO_FORM, 5).cast("int"), iso_seconds)
-    mdy = F.try_make_timestamp_ntz(
-        _field(text, MDY_FORM, 3).cast("int"), _field(text, MDY_FORM, 1).cast("int"),
-        _field(text, MDY_FORM, 2).cast("int"), _field(text, MDY_FORM, 4).cast("int"),
-        _field(text, MDY_FORM, 5).cast("int"), _field(text, MDY_FORM, 6).cast("decimal(8,6)"))
-    return (F.when(text.rlike(ISO_FORM), iso)
-            .when(text.rlike(MDY_FORM), mdy)
-            .otherwise(F.lit(None).cast("timestamp_ntz")))
+
+    def build(parts: Column) -> Column:
+        def part(i: int) -> Column:
+            return F.try_element_at(parts, F.lit(i))
+
+        def num(i: int) -> Column:
+            return part(i).cast("int")
+
+        iso_seconds = F.concat(part(6), F.lit("."), F.coalesce(part(7), F.lit("0"))).cast("decimal(9,6)")
+        iso = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), iso_seconds)
+        mdy = F.try_make_timestamp_ntz(num(3), num(1), num(2), num(4), num(5), part(6).cast("decimal(9,6)"))
+        return (F.when(text.rlike(ISO_FORM), iso)
+                .when(text.rlike(MDY_FORM), mdy))
+
+    parsed = bind(F.regexp_extract_all(text, F.lit("([0-9]+)"), 1), build)
+    return F.when(text.isNotNull(), parsed).cast("timestamp_ntz")

@@ -77,6 +77,28 @@ def answer_cardinality(df: DataFrame) -> DataFrame:
     return prof.cardinality(df)
 
 
+NULL_PROFILE_SQL = ("SELECT column_name, n_missing FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT {i} AS position, '{c}' AS column_name, count(*) - count({c}) AS n_missing FROM survey_responses"
+    for i, c in enumerate(tables.RESPONSES_COLUMNS)) + "\n) ORDER BY n_missing DESC, position")
+
+SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, count({f.name}) AS n_non_null FROM survey_responses"
+    for i, f in enumerate(tables.RESPONSES_SCHEMA.fields))
+
+ANSWER_CARDINALITY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + CAST(count(*) > count({c}) AS BIGINT) AS n_distinct "
+    f"FROM survey_responses" for c in tables.RESPONSES_COLUMNS)
+
+PREVIEW_EDGES_SQL = """
+SELECT * FROM (SELECT 'head' AS edge, * FROM survey_responses ORDER BY row_id LIMIT 5)
+UNION ALL
+SELECT * FROM (SELECT 'tail' AS edge, * FROM survey_responses ORDER BY row_id DESC LIMIT 5)
+"""
+
+DROP_EMPTY_COLUMNS_SQL = "SELECT * EXCLUDE (unnamed_24) FROM survey_responses"
+
+
 def distinct_ages(df: DataFrame) -> DataFrame:
     """Each distinct age answer with the sheet row where it first appears."""
     return prof.first_seen(df, "age")

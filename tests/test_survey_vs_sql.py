@@ -7,6 +7,11 @@ from tests.compare import assert_same
 
 CASES = [
     ("table_shape", s.table_shape_job, s.TABLE_SHAPE_SQL, False),
+    ("null_profile", s.null_profile_job, s.NULL_PROFILE_SQL, True),
+    ("schema_profile", s.schema_profile_job, s.SCHEMA_PROFILE_SQL, False),
+    ("answer_cardinality", s.answer_cardinality_job, s.ANSWER_CARDINALITY_SQL, False),
+    ("preview_edges", s.preview_edges_job, s.PREVIEW_EDGES_SQL, False),
+    ("drop_empty_columns", s.drop_empty_columns_job, s.DROP_EMPTY_COLUMNS_SQL, False),
     ("distinct_ages", s.distinct_ages_job, s.DISTINCT_AGES_SQL, False),
     ("parse_submission_times", s.parse_submission_times_job, s.PARSE_SUBMISSION_TIMES_SQL, False),
     ("collection_span", s.collection_span_job, s.COLLECTION_SPAN_SQL, False),
