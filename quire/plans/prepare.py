@@ -51,6 +51,29 @@ def write_prepared(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     writer.parquet(path)
 
 
+def _prepare_sql() -> str:
+    from quire.plans.scores import SCORES_SQL
+    from quire.plans.survey import PARSED_AT_SQL
+
+    genres = "fav_genres"
+    for old, new in STRATEGY_SPELLING_RULES:
+        genres = f"replace({genres}, '{old}', '{new}')"
+    fixed = {"submitted_at": PARSED_AT_SQL, "fav_genres": genres, "overall_score": "s2"}
+    kept = [c for c in tables.RESPONSES_COLUMNS if c not in DROPPED_COLUMNS]
+    select = ", ".join(f"{fixed.get(c, c)} AS {c}" for c in kept)
+    return (f"SELECT * FROM (SELECT {select} FROM ({SCORES_SQL})) "
+            f"WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in kept))
+
+
+SURVEY_PREPARE_SQL = _prepare_sql()
+
+SURVEY_SAMPLE_EXPORT_SQL = "SELECT * FROM survey_responses ORDER BY row_id LIMIT 6"
+
+SURVEY_CSV_ROUNDTRIP_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {f.name} = 'NA' THEN NULL ELSE {f.name} END AS {f.name}" if f.dataType.simpleString() == "string"
+    else f.name for f in tables.RESPONSES_SCHEMA.fields) + " FROM survey_responses"
+
+
 def survey_prepare(spark: SparkSession, raw: DataFrame, out_path: str) -> DataFrame:
     """Prepare ``raw``, write it to ``out_path`` and return the written table."""
     write_prepared(prepare_responses(raw), out_path)

@@ -73,7 +73,7 @@ _REPAIRED_TEXT = ("replace(replace(replace(replace(overall_score, '???? 30', '50
                   "'Below 30', '25'), 'Ниже 30', '25')")
 
 SCORES_SQL = f"""
-SELECT row_id, overall_score AS score_raw,
+SELECT * EXCLUDE (pieces), overall_score AS score_raw,
        {_strict_sql('overall_score')} AS s0,
        {_strict_sql("replace(overall_score, '0+', '5')")} AS s1,
        CASE WHEN overall_score IS NOT NULL AND list_bool_and(list_transform(pieces, lambda x: regexp_matches(x, {_NUM})))
