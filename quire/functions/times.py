@@ -22,26 +22,32 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_submission_time(c) -> Column:
-    """Timestamp (without zone) for either export form; null when the text fits neither.
+def _iso(parts: Column) -> Column:
+    def num(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).cast("int")
+
+    seconds = F.concat(F.try_element_at(parts, F.lit(6)), F.lit("."),
+                       F.coalesce(F.try_element_at(parts, F.lit(7)), F.lit("0"))).cast("decimal(9,6)")
+    return F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), seconds)
 
-    The text is checked against each form, and its digit groups are extracted
-    once and shared by both constructions.
-    """
-    text = _col(c)
 
-    def build(parts: Column) -> Column:
-        def part(i: int) -> Column:
-            return F.try_element_at(parts, F.lit(i))
+def _mdy(parts: Column) -> Column:
+    def num(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).cast("int")
 
-        def num(i: int) -> Column:
-            return part(i).cast("int")
+    seconds = F.try_element_at(parts, F.lit(6)).cast("decimal(9,6)")
+    return F.try_make_timestamp_ntz(num(3), num(1), num(2), num(4), num(5), seconds)
 
-        iso_seconds = F.concat(part(6), F.lit("."), F.coalesce(part(7), F.lit("0"))).cast("decimal(9,6)")
-        iso = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), iso_seconds)
-        mdy = F.try_make_timestamp_ntz(num(3), num(1), num(2), num(4), num(5), part(6).cast("decimal(9,6)"))
-        return (F.when(text.rlike(ISO_FORM), iso)
-                .when(text.rlike(MDY_FORM), mdy))
 
-    parsed = bind(F.regexp_extract_all(text, F.lit("([0-9]+)"), 1), build)
-    return F.when(text.isNotNull(), parsed).cast("timestamp_ntz")
+def parse_submission_time(c) -> Column:
+    """Timestamp (without zone) for either export form; null when the text fits neither.
+
+    The text is checked against each form; its digit groups are extracted once
+    and the timestamp is built from them (the lambdas see only those groups,
+    never an outer column, so the expression is safe under any alias).
+    """
+    text = _col(c)
+    parts = F.regexp_extract_all(text, F.lit("([0-9]+)"), 1)
+    return (F.when(text.rlike(ISO_FORM), bind(parts, _iso))
+            .when(text.rlike(MDY_FORM), bind(parts, _mdy))
+            .otherwise(F.lit(None).cast("timestamp_ntz")))

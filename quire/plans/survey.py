@@ -121,9 +121,10 @@ def drop_empty_columns(df: DataFrame) -> DataFrame:
 
 def parse_submission_times(df: DataFrame) -> DataFrame:
     """Submission text of every row next to the timestamp it denotes."""
-    parsed = parse_submission_time("submitted_at")
-    return df.select("row_id", F.col("submitted_at").alias("submitted_raw"),
-                     parsed.alias("submitted_at"), parsed.isNotNull().alias("parsed_ok"))
+    parsed = df.select("row_id", F.col("submitted_at").alias("submitted_raw"),
+                       parse_submission_time("submitted_at").alias("parsed_at"))
+    return parsed.select("row_id", "submitted_raw", F.col("parsed_at").alias("submitted_at"),
+                         F.col("parsed_at").isNotNull().alias("parsed_ok"))
 
 
 PARSE_SUBMISSION_TIMES_SQL = f"""

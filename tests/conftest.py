@@ -19,9 +19,14 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def root():
-    return data_root("sf0.01")
+def _sample_folders():
+    base = os.environ["TEST_DATA_DIR"]
+    return [name for name in ("sf0.01", "odd") if os.path.isdir(os.path.join(base, name))]
+
+
+@pytest.fixture(scope="session", params=_sample_folders())
+def root(request):
+    return data_root(request.param)
 
 
 @pytest.fixture(scope="session")
