@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # R's consistency constant that makes the median absolute deviation estimate
@@ -25,29 +25,65 @@ MAD_CONSTANT = 1.4826
 TRIM_SHARE = 0.1
 
 
-def frequencies(df: DataFrame, by: str, value: str) -> DataFrame:
-    """(by, value, f): non-null values and how often they occur."""
-    return (df.where(F.col(value).isNotNull())
-            .groupBy(by, value).agg(F.count(F.lit(1)).alias("f")))
+def frequencies(df: DataFrame, by: str, value: str, keep_null: bool = False) -> DataFrame:
+    """(by, value, f): values and how often they occur; null values only with ``keep_null``.
+
+    Keeping the null value gives every group of ``df`` a row, so a group whose
+    values are all missing still reports n = 0.
+    """
+    rows = df if keep_null else df.where(F.col(value).isNotNull())
+    return rows.groupBy(by, value).agg(F.count(F.lit(1)).alias("f"))
+
+
+def _with_group_totals(freq: DataFrame, by: str, value: str, median: bool = False) -> DataFrame:
+    """Frequency rows with the group's n, mean, running count c (and median).
+
+    The windows run over the frequency table, one row per distinct value, and
+    share one partitioning and ordering, so Spark evaluates them in a single
+    window operator.
+    """
+    whole = Window.partitionBy(by)
+    upto = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = F.col(value)
+    f = F.when(x.isNotNull(), F.col("f"))
+    cols = [F.sum(f).over(whole).alias("n"),
+            (F.sum(f * x).over(whole) / F.sum(f).over(whole)).alias("mu"),
+            F.sum(f).over(upto).alias("c")]
+    if median:
+        cols.append(F.percentile(x, 0.5, f).over(whole).alias("med"))
+    return freq.select(by, value, "f", *cols)
 
 
-def _quantiles(freq: DataFrame, by: str, value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    qs = freq.groupBy(by).agg(F.percentile(F.col(value), list(probs), F.col("f")).alias("_q"))
-    return qs.select(by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+def _moments(value: str) -> list:
+    x, mu = F.col(value), F.col("mu")
+    f = F.when(x.isNotNull(), F.col("f"))
+    n = F.sum(f)
+    return [F.coalesce(n, F.lit(0)).cast("long").alias("n"), F.first("mu", ignorenulls=True).alias("mean"),
+            F.min(x).alias("min"), F.max(x).alias("max"),
+            (F.sum(f * F.pow(x - mu, 2)) / n).alias("m2"),
+            (F.sum(f * F.pow(x - mu, 3)) / n).alias("m3"),
+            (F.sum(f * F.pow(x - mu, 4)) / n).alias("m4")]
+
+
+def _sd(n, m2):
+    return F.when(n > 1, F.sqrt(m2 * n / (n - 1)))
 
 
 def describe_basic(df: DataFrame, by: str, value: str) -> DataFrame:
     """n, mean, sample sd, min, interpolated quartiles and max for each group.
 
     Quartiles interpolate linearly between order statistics at position
-    ``p * (n - 1)``; a group with no values gets n = 0 and nulls.
+    ``p * (n - 1)``.  One scan of ``df`` builds the frequency table; every
+    statistic is then one aggregate over it.  A group whose values are all
+    null gets n = 0 and nulls.
     """
-    moments = df.groupBy(by).agg(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd"),
-        F.min(value).alias("min"), F.max(value).alias("max"))
-    quart = _quantiles(frequencies(df, by, value), by, value, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
-    return (moments.join(quart, on=by, how="left")
-            .select(by, "n", "mean", "sd", "min", "q25", "q50", "q75", "max").orderBy(by))
+    freq = _with_group_totals(frequencies(df, by, value, keep_null=True), by, value)
+    per = freq.groupBy(by).agg(*_moments(value),
+                               F.percentile(F.col(value), [0.25, 0.5, 0.75], F.col("f")).alias("q"))
+    n = F.col("n")
+    return (per.select(by, n, "mean", _sd(n, F.col("m2")).alias("sd"), "min",
+                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")
+            .orderBy(by))
 
 
 def describe_extended(df: DataFrame, by: str, value: str) -> DataFrame:
@@ -55,44 +91,27 @@ def describe_extended(df: DataFrame, by: str, value: str) -> DataFrame:
     range, skew, kurtosis and standard error for each group.
 
     Skew and kurtosis follow the small-sample conventions
-    ``g1 * ((n - 1) / n) ** 1.5`` and ``(g2 + 3) * (1 - 1 / n) ** 2 - 3``.  The
-    trimmed mean drops ``floor(n / 10)`` values at each end, weighting each
-    distinct value by how many of its copies fall inside the kept ranks.
+    ``g1 * ((n - 1) / n) ** 1.5`` and ``(g2 + 3) * (1 - 1 / n) ** 2 - 3``, with
+    moments about the mean.  The trimmed mean drops ``floor(n / 10)`` values
+    at each end, weighting each distinct value by how many of its copies fall
+    inside the kept ranks.  MAD is the weighted median of absolute deviations
+    from the median.  All of it comes from one scan and one frequency table.
     """
-    n = F.col("n")
-    moments = df.groupBy(by).agg(
-        F.count(value).alias("n"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("sd"),
-        F.min(value).alias("min"), F.max(value).alias("max"),
-        F.skewness(value).alias("g1"), F.kurtosis(value).alias("g2"))
-    freq = frequencies(df, by, value)
-    median = _quantiles(freq, by, value, [0.5], ["median"])
-
-    # Trimmed mean from cumulative counts of the frequency table.
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(by).orderBy(value)
-    cum = freq.select(by, value, "f",
-                      F.sum("f").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("c"),
-                      F.sum("f").over(Window.partitionBy(by)).alias("total"))
-    k = F.floor(F.col("total") * TRIM_SHARE)
-    kept = F.greatest(F.lit(0), F.least(F.col("c"), F.col("total") - k) - F.greatest(F.col("c") - F.col("f"), k))
-    trimmed = (cum.groupBy(by)
-               .agg((F.sum(kept * F.col(value)) / F.sum(kept)).alias("trimmed")))
-
-    # MAD: the weighted median of absolute deviations from the median.
-    dev = (freq.join(median, on=by, how="inner")
-           .groupBy(by, F.abs(F.col(value) - F.col("median")).alias("dev"))
-           .agg(F.sum("f").alias("f")))
-    mad = _quantiles(dev, by, "dev", [0.5], ["mad0"]).select(by, (F.col("mad0") * MAD_CONSTANT).alias("mad"))
-
-    skew = F.when(n > 0, F.col("g1") * F.pow((n - 1) / n, 1.5))
-    kurt = F.when(n > 0, (F.col("g2") + 3) * F.pow(1 - 1 / n, 2) - 3)
-    return (moments.join(median, on=by, how="left").join(trimmed, on=by, how="left")
-            .join(mad, on=by, how="left")
-            .select(by, "n", "mean", "sd", "median", "trimmed", "mad", "min", "max",
-                    (F.col("max") - F.col("min")).alias("range"),
-                    skew.alias("skew"), kurt.alias("kurtosis"),
-                    (F.col("sd") / F.sqrt(n)).alias("se"))
+    freq = _with_group_totals(frequencies(df, by, value, keep_null=True), by, value, median=True)
+    f, x, n_all, c = F.col("f"), F.col(value), F.col("n"), F.col("c")
+    k = F.floor(n_all * TRIM_SHARE)
+    kept = F.when(x.isNotNull(), F.greatest(F.lit(0), F.least(c, n_all - k) - F.greatest(c - f, k)))
+    per = freq.groupBy(by).agg(
+        *_moments(value), F.first("med", ignorenulls=True).alias("median"),
+        (F.sum(kept * x) / F.sum(kept)).alias("trimmed"),
+        (F.percentile(F.abs(x - F.col("med")), 0.5, f) * MAD_CONSTANT).alias("mad"))
+    n, m2 = F.col("n"), F.col("m2")
+    sd = _sd(n, m2)
+    skew = F.when(m2 > 0, F.col("m3") / F.pow(m2, 1.5) * F.pow((n - 1) / n, 1.5))
+    kurt = F.when(m2 > 0, F.col("m4") / F.pow(m2, 2) * F.pow(1 - 1 / n, 2) - 3)
+    return (per.select(by, "n", "mean", sd.alias("sd"), "median", "trimmed", "mad", "min", "max",
+                       (F.col("max") - F.col("min")).alias("range"), skew.alias("skew"),
+                       kurt.alias("kurtosis"), (sd / F.sqrt(n)).alias("se"))
             .orderBy(by))
 
 
@@ -103,26 +122,28 @@ def histogram(df: DataFrame, by: str, value: str, bins: int = 25) -> DataFrame:
     the last bin also holds the maximum.  The bin of a value is computed by
     division and then corrected against those exact edges, so a value on an
     edge always lands in the bin the edges say.  When min equals max, bin 1
-    holds everything.  Counting works on the frequency table, so each distinct
-    value is binned once.
+    holds everything.  Counting works on the frequency table; the per-group
+    counts (at most ``bins`` entries) are gathered into a map so empty bins can
+    be emitted without a second pass.
     """
-    freq = frequencies(df, by, value)
-    rng = freq.groupBy(by).agg(F.min(value).alias("lo0"), F.max(value).alias("hi0"))
+    whole = Window.partitionBy(by)
+    freq = frequencies(df, by, value).select(
+        by, value, "f", F.min(value).over(whole).alias("lo0"), F.max(value).over(whole).alias("hi0"))
     w = (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
     x, lo0 = F.col(value), F.col("lo0")
     guess = F.least(F.greatest(F.floor(F.try_divide(x - lo0, w)).cast("int") + 1, F.lit(1)), F.lit(bins))
     down = F.when((guess > 1) & (x < lo0 + (guess - 1) * w), guess - 1).otherwise(guess)
     up = F.when((down < bins) & (x >= lo0 + down * w), down + 1).otherwise(down)
     bin_of = F.when(w > 0, up).otherwise(F.lit(1))
-    counted = (freq.join(rng, on=by, how="inner")
-               .groupBy(by, bin_of.alias("bin")).agg(F.sum("f").alias("n")))
-    grid = rng.select(by, "lo0", "hi0", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    counted = (freq.groupBy(by, "lo0", "hi0", bin_of.alias("bin")).agg(F.sum("f").alias("n"))
+               .groupBy(by, "lo0", "hi0")
+               .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts")))
+    grid = counted.select(by, "lo0", "hi0", "counts", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     w_grid = (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
-    return (grid.join(counted, on=[by, "bin"], how="left")
-            .select(by, F.col("bin").cast("int").alias("bin"),
-                    (F.col("lo0") + (F.col("bin") - 1) * w_grid).alias("lo"),
-                    (F.col("lo0") + F.col("bin") * w_grid).alias("hi"),
-                    F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    return (grid.select(by, F.col("bin").cast("int").alias("bin"),
+                        (F.col("lo0") + (F.col("bin") - 1) * w_grid).alias("lo"),
+                        (F.col("lo0") + F.col("bin") * w_grid).alias("hi"),
+                        F.coalesce(F.element_at(F.col("counts"), F.col("bin")), F.lit(0)).cast("long").alias("n"))
             .orderBy(by, "bin"))
 
 
