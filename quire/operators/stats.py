@@ -150,8 +150,9 @@ def histogram(df: DataFrame, by: str, value: str, bins: int = 25) -> DataFrame:
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy: int = 10000) -> DataFrame:
     """(q, value) rows from a mergeable quantile sketch; rank error about n / accuracy."""
     qs = df.agg(F.percentile_approx(value, list(probs), accuracy).alias("_v"))
+    values = F.coalesce(F.col("_v"), F.array_repeat(F.lit(None).cast("double"), len(probs)))
     return qs.select(F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("q"),
-                                           F.col("_v").alias("value"))))
+                                           values.alias("value"))))
 
 
 def side_by_side(stats: DataFrame, by: str, groups: Sequence, stat_columns: dict[str, str],

@@ -97,10 +97,13 @@ def _active_pairs(sessions: DataFrame) -> DataFrame:
 
 
 def inactive_user_list(users: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Users of role exactly 'mentee' or 'mentor' absent from their role's column."""
+    """Users of role exactly 'mentee' or 'mentor' absent from their role's column.
+
+    ``user_id`` is the users table's key, so each inactive user appears once.
+    """
     candidates = users.where(F.col("role").isin(*ROLE_COLUMNS)).select("user_id", "role")
     inactive = anti_join(candidates, _active_pairs(sessions), ["role", "user_id"])
-    return inactive.select("user_id", "role").distinct()
+    return inactive.select("user_id", "role")
 
 
 INACTIVE_USER_LIST_SQL = """
@@ -113,9 +116,7 @@ WHERE (u.role = 'mentee' AND u.user_id NOT IN (SELECT mentee_id FROM mentor_sess
 def inactive_users(users: DataFrame, sessions: DataFrame) -> DataFrame:
     """Count of inactive users per role: always one row for each role, zero included."""
     inactive = inactive_user_list(users, sessions)
-    counts = inactive.agg(*[
-        F.count_distinct(F.when(F.col("role") == role, F.col("user_id"))).alias(role)
-        for role in ROLE_COLUMNS])
+    counts = inactive.agg(*[F.count_if(F.col("role") == role).alias(role) for role in ROLE_COLUMNS])
     return counts.unpivot([], list(ROLE_COLUMNS), "user_role", "n_users")
 
 
