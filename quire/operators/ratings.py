@@ -37,11 +37,12 @@ def rating_matrix(df: DataFrame, items: Sequence[str], max_rating: int = 5,
 
 
 def out_of_scale_rows(df: DataFrame, items: Sequence[str], max_rating: int = 5,
-                      keep: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Rows where at least one item is above ``max_rating``."""
-    cond = F.lit(False)
-    for i in items:
-        cond = cond | F.coalesce(F.col(i) > max_rating, F.lit(False))
+                      keep: Sequence[str] = ("row_id",), how: str = "any") -> DataFrame:
+    """Rows where any (or, with ``how='all'``, every) item is above ``max_rating``."""
+    above = [F.coalesce(F.col(i) > max_rating, F.lit(False)) for i in items]
+    cond = above[0]
+    for more in above[1:]:
+        cond = (cond | more) if how == "any" else (cond & more)
     return df.where(cond).select(*keep, *items)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.numeric import round_ratio, scaled_ratio
+from quire.functions.numeric import scaled_ratio
 from quire.functions.text import REPLACEMENT_CHAR, STRATEGY_SPELLING_RULES
 from quire.functions.times import parse_submission_time
 from quire.operators import profile as prof
@@ -186,9 +186,7 @@ def _junk_age():
 
 def age_filter_impact(df: DataFrame) -> DataFrame:
     """How many answers the junk-age filter removes, and their percentage."""
-    counts = df.agg(F.count_if(_junk_age()).alias("n_removed"), F.count(F.lit(1)).alias("n_total"))
-    return counts.select("n_removed", "n_total",
-                         round_ratio(F.col("n_removed") * 100, "n_total", 2).alias("pct_removed"))
+    return prof.filter_impact(df, _junk_age())
 
 
 AGE_FILTER_IMPACT_SQL = f"""
