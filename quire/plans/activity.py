@@ -12,8 +12,9 @@ of them:
   hot key is combined on each task before it is shuffled;
 * mean gaps between consecutive sessions are computed from per-(key, month)
   aggregates instead of a window over raw rows (see ``mean_calendar_gap``);
-* the only raw-row window (``session_calendar_gaps``) is partitioned by
-  (mentor, hour), so no group grows with the size of the log;
+* the only raw-row window (``session_calendar_gaps``) windows ordinary
+  mentors whole and splits hot mentors into (mentor, hour) groups, so no
+  window group grows with the size of the log;
 * dimension joins happen after aggregation and leave the broadcast decision to
   Spark's size check.
 """
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import calendar as cal
 from quire.functions.numeric import round_ratio
+from quire.operators import skew
 from quire.operators.joins import anti_join, keep_dimension, lookup_names
 from quire.operators.ranking import best_per_group, top_k
 from quire.plans import sqltext as q
@@ -280,21 +282,28 @@ SELECT mentor_id, avg(epoch_us(ts) - epoch_us(p)) / 1e6 AS avg_gap_seconds FROM
 """
 
 
-def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR") -> DataFrame:
+def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: int = skew.HOT_KEY_ROWS,
+                          max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
     """Every timed session with the mentor's previous session time and the calendar gap.
 
-    Rows are windowed per (mentor, time bucket) rather than per mentor, so a
-    mentor holding a large share of the log is spread over many tasks.  The
+    Rows are windowed per (mentor, time bucket).  A hot mentor (more than
+    ``hot_rows`` rows, see ``quire.operators.skew``) gets one bucket per
+    ``bucket`` unit of time, so a mentor holding a large share of the log is
+    spread over many tasks; every other mentor is one bucket and windowed
+    whole.  The hot list is bounded by ``max_hot_keys`` and broadcast.  The
     first row of a bucket takes its predecessor from the latest time of the
     mentor's previous non-empty bucket, found by a window over the per-bucket
     aggregate (at most one row per bucket).  Rows sharing a time are taken
     in ``session_id`` order, so the first of them gets the earlier time and the
-    others a zero gap.  Both sides of the join are
-    partitioned by (mentor, bucket), which the row window then reuses.
+    others a zero gap.  Both sides of the join are partitioned by (mentor,
+    bucket), which the row window then reuses.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    rows = (_timed(sessions).select("session_id", "mentor_id", TS)
-            .withColumn("bucket", F.timestamp_diff(bucket, epoch, F.col(TS))))
+    timed = _timed(sessions).select("session_id", "mentor_id", TS)
+    hot = skew.hot_keys(timed, "mentor_id", hot_rows, max_hot_keys).select("mentor_id", F.lit(True).alias("_hot"))
+    split = F.when(F.col("_hot"), F.timestamp_diff(bucket, epoch, F.col(TS))).otherwise(F.lit(0).cast("long"))
+    rows = (timed.join(F.broadcast(hot), on="mentor_id", how="left")
+            .select("session_id", "mentor_id", TS, split.alias("bucket")))
     carry = (rows.groupBy("mentor_id", "bucket").agg(F.max(TS).alias("bucket_last"))
              .select("mentor_id", "bucket",
                      F.lag("bucket_last").over(Window.partitionBy("mentor_id").orderBy("bucket"))

@@ -69,7 +69,8 @@ def test_calendar_gap_borrows_the_earlier_month(spark):
     assert elapsed == {1: 2_505_600.0, 2: None}
 
 
-def test_calendar_gaps_match_brute_force_across_buckets_and_hot_mentor(spark):
+@pytest.mark.parametrize("hot_rows", [None, 50, 0], ids=["none_hot", "one_hot", "all_hot"])
+def test_calendar_gaps_match_brute_force_across_buckets_and_hot_mentor(spark, hot_rows):
     import random
 
     rng = random.Random(7)
@@ -82,7 +83,9 @@ def test_calendar_gaps_match_brute_force_across_buckets_and_hot_mentor(spark):
     rows.append((1000, rows[5][1], rows[5][2], 1, "finished", 1))   # a tie with another session
     rows.append((5, rows[5][1], rows[5][2], 1, "finished", 1))      # an exact copy
     s = sessions(spark, rows)
-    got = sorted((r.session_id, r.prev_date_time, r.gap_seconds) for r in a.session_calendar_gaps(s).collect())
+    split = {} if hot_rows is None else {"hot_rows": hot_rows}
+    got = sorted((r.session_id, r.prev_date_time, r.gap_seconds)
+                 for r in a.session_calendar_gaps(s, **split).collect())
 
     def months(t):
         return t.year * 12 + t.month
@@ -208,3 +211,14 @@ def test_quartiles_interpolate_and_histogram_edges(spark):
 def test_invalid_utf8_bytes_are_dropped(spark):
     df = spark.createDataFrame([(bytearray(b"a\xffb"),)], "b binary")
     assert df.select(scrub_utf8(F.col("b").cast("string"))).first()[0] == "ab"
+
+
+def test_hot_keys_are_bounded_by_max_keys(spark):
+    from quire.operators.skew import hot_keys
+
+    # key k holds k + 1 rows; a null key is never reported
+    df = spark.createDataFrame([(k,) for k in range(10) for _ in range(k + 1)] + [(None,)] * 30, "k bigint")
+    assert sorted(r.k for r in hot_keys(df, "k", min_rows=7).collect()) == [7, 8, 9]
+    # 55 keyed rows / 2 keys = 27.5: no key holds more, so no key is hot
+    assert hot_keys(df, "k", min_rows=0, max_keys=2).count() == 0
+    assert sorted(r.k for r in hot_keys(df, "k", min_rows=0, max_keys=11).collect()) == [5, 6, 7, 8, 9]
