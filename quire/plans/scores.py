@@ -13,6 +13,8 @@ score value.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -198,6 +200,51 @@ def score_value_counts(df: DataFrame) -> DataFrame:
 SCORE_VALUE_COUNTS_SQL = f"SELECT s2 AS score, count(*) AS n FROM ({SCORES_SQL}) GROUP BY 1"
 
 
+def score_strategy_agreement(df: DataFrame) -> DataFrame:
+    """How closely each pair of cleaning strategies agrees, answer by answer.
+
+    For every pair ``strategy_a < strategy_b``: answers both keep, answers
+    only one of them keeps, jointly kept answers whose values differ (with
+    their share of the jointly kept answers, two decimals) and the largest
+    difference.  It shows what a more tolerant strategy changes beyond the
+    extra answers it keeps.  All counts come from one global aggregate, whose
+    partial results are combined on each task, so nothing but one row per
+    task is shuffled; the pairs are then turned into rows with ``inline``.
+    """
+    scored = df.select(*[score_by_strategy("overall_score", k).alias(f"s{k}") for k in STRATEGIES])
+    pairs = list(combinations(STRATEGIES, 2))
+    aggs = []
+    for a, b in pairs:
+        sa, sb = F.col(f"s{a}"), F.col(f"s{b}")
+        both = sa.isNotNull() & sb.isNotNull()
+        aggs += [F.count_if(both).alias(f"both_{a}_{b}"),
+                 F.count_if(sa.isNotNull() & sb.isNull()).alias(f"only_a_{a}_{b}"),
+                 F.count_if(sa.isNull() & sb.isNotNull()).alias(f"only_b_{a}_{b}"),
+                 F.count_if(both & (sa != sb)).alias(f"differ_{a}_{b}"),
+                 F.max(F.abs(sa - sb)).alias(f"max_diff_{a}_{b}")]
+    per_pair = scored.agg(*aggs).select(F.inline(F.array(*[
+        F.struct(F.lit(a).cast("int").alias("strategy_a"), F.lit(b).cast("int").alias("strategy_b"),
+                 F.col(f"both_{a}_{b}").alias("n_both"), F.col(f"only_a_{a}_{b}").alias("n_only_a"),
+                 F.col(f"only_b_{a}_{b}").alias("n_only_b"), F.col(f"differ_{a}_{b}").alias("n_differ"),
+                 F.col(f"max_diff_{a}_{b}").alias("max_abs_diff"))
+        for a, b in pairs])))
+    return per_pair.select("strategy_a", "strategy_b", "n_both", "n_only_a", "n_only_b", "n_differ",
+                           round_ratio(F.col("n_differ") * 100, F.col("n_both"), 2).alias("pct_differ"),
+                           "max_abs_diff")
+
+
+SCORE_STRATEGY_AGREEMENT_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({a} AS INTEGER) AS strategy_a, CAST({b} AS INTEGER) AS strategy_b, "
+    f"count(*) FILTER (WHERE s{a} IS NOT NULL AND s{b} IS NOT NULL) AS n_both, "
+    f"count(*) FILTER (WHERE s{a} IS NOT NULL AND s{b} IS NULL) AS n_only_a, "
+    f"count(*) FILTER (WHERE s{a} IS NULL AND s{b} IS NOT NULL) AS n_only_b, "
+    f"count(*) FILTER (WHERE s{a} <> s{b}) AS n_differ, "
+    + q.round_ratio(f"100 * count(*) FILTER (WHERE s{a} <> s{b})",
+                    f"count(*) FILTER (WHERE s{a} IS NOT NULL AND s{b} IS NOT NULL)", 2)
+    + f" AS pct_differ, max(abs(s{a} - s{b})) AS max_abs_diff FROM ({SCORES_SQL})"
+    for a, b in combinations(STRATEGIES, 2))
+
+
 def score_quantiles_approx(df: DataFrame, probs=tuple(DECILES), accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of the fully cleaned score from a mergeable sketch.
 
@@ -227,3 +274,4 @@ score_histograms_job = _job(score_histograms)
 score_stats_side_by_side_job = _job(score_stats_side_by_side)
 score_value_counts_job = _job(score_value_counts)
 score_quantiles_approx_job = _job(score_quantiles_approx)
+score_strategy_agreement_job = _job(score_strategy_agreement)

@@ -222,3 +222,24 @@ def test_hot_keys_are_bounded_by_max_keys(spark):
     # 55 keyed rows / 2 keys = 27.5: no key holds more, so no key is hot
     assert hot_keys(df, "k", min_rows=0, max_keys=2).count() == 0
     assert sorted(r.k for r in hot_keys(df, "k", min_rows=0, max_keys=11).collect()) == [5, 6, 7, 8, 9]
+
+
+def test_score_strategy_agreement_counts_each_pair(spark):
+    from quire.plans.scores import score_strategy_agreement
+
+    texts = ["80", "90+", "100", "70, 75", "8", None, "0+", "???? 30", "ok"]
+    df = spark.createDataFrame([(t,) for t in texts], "overall_score string")
+    got = {(r.strategy_a, r.strategy_b): (r.n_both, r.n_only_a, r.n_only_b, r.n_differ, r.pct_differ,
+                                          r.max_abs_diff)
+           for r in score_strategy_agreement(df).collect()}
+    assert got == {(0, 1): (2, 0, 2, 0, 0.0, 0.0),
+                   (0, 2): (2, 0, 5, 0, 0.0, 0.0),
+                   (1, 2): (4, 0, 3, 0, 0.0, 0.0)}
+
+
+def test_score_strategy_agreement_with_no_common_answer(spark):
+    from quire.plans.scores import score_strategy_agreement
+
+    df = spark.createDataFrame([("100",), (None,)], "overall_score string")
+    row = [r for r in score_strategy_agreement(df).collect() if (r.strategy_a, r.strategy_b) == (0, 2)][0]
+    assert (row.n_both, row.n_only_b, row.n_differ, row.pct_differ, row.max_abs_diff) == (0, 1, 0, None, None)

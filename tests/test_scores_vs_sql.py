@@ -16,6 +16,7 @@ CASES = [
     ("score_histograms", s.score_histograms_job, s.SCORE_HISTOGRAMS_SQL, True),
     ("score_stats_side_by_side", s.score_stats_side_by_side_job, s.SCORE_STATS_SIDE_BY_SIDE_SQL, True),
     ("score_value_counts", s.score_value_counts_job, s.SCORE_VALUE_COUNTS_SQL, False),
+    ("score_strategy_agreement", s.score_strategy_agreement_job, s.SCORE_STRATEGY_AGREEMENT_SQL, True),
 ]
 
 
