@@ -66,6 +66,12 @@ def month_number(ts) -> Column:
     return (F.year(ts) * 12 + F.month(ts)).cast("long")
 
 
+def month_of_number(n) -> Column:
+    """First day of the month whose ``month_number`` is ``n``, as a date."""
+    n = _col(n)
+    return F.make_date(F.floor((n - 1) / 12).cast("int"), (F.pmod(n - 1, F.lit(12)) + 1).cast("int"), F.lit(1))
+
+
 def month_offset_micros(ts) -> Column:
     """Microseconds elapsed since the start of the timestamp's own month."""
     ts = _col(ts)
