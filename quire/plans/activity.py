@@ -291,9 +291,10 @@ def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: i
     ``bucket`` unit of time, so a mentor holding a large share of the log is
     spread over many tasks; every other mentor is one bucket and windowed
     whole.  The hot list is bounded by ``max_hot_keys`` and broadcast.  The
-    first row of a bucket takes its predecessor from the latest time of the
-    mentor's previous non-empty bucket, found by a window over the per-bucket
-    aggregate (at most one row per bucket).  Rows sharing a time are taken
+    first row of a hot mentor's bucket takes its predecessor from the latest
+    time of the mentor's previous non-empty bucket, found by a window over the
+    per-bucket aggregate of hot rows (at most one row per bucket); with no hot
+    mentor that branch is empty and adaptive execution drops the join.  Rows sharing a time are taken
     in ``session_id`` order, so the first of them gets the earlier time and the
     others a zero gap.  Both sides of the join are partitioned by (mentor,
     bucket), which the row window then reuses.
@@ -303,12 +304,12 @@ def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: i
     hot = skew.hot_keys(timed, "mentor_id", hot_rows, max_hot_keys).select("mentor_id", F.lit(True).alias("_hot"))
     split = F.when(F.col("_hot"), F.timestamp_diff(bucket, epoch, F.col(TS))).otherwise(F.lit(0).cast("long"))
     rows = (timed.join(F.broadcast(hot), on="mentor_id", how="left")
-            .select("session_id", "mentor_id", TS, split.alias("bucket")))
-    carry = (rows.groupBy("mentor_id", "bucket").agg(F.max(TS).alias("bucket_last"))
+            .select("session_id", "mentor_id", TS, split.alias("bucket"), "_hot"))
+    carry = (rows.where(F.col("_hot")).groupBy("mentor_id", "bucket").agg(F.max(TS).alias("bucket_last"))
              .select("mentor_id", "bucket",
                      F.lag("bucket_last").over(Window.partitionBy("mentor_id").orderBy("bucket"))
                      .alias("carry_prev")))
-    joined = rows.join(carry, on=["mentor_id", "bucket"], how="inner")
+    joined = rows.drop("_hot").join(carry, on=["mentor_id", "bucket"], how="left")
     within = F.lag(TS).over(Window.partitionBy("mentor_id", "bucket").orderBy(TS, "session_id"))
     prev = F.coalesce(within, F.col("carry_prev"))
     with_prev = joined.select("session_id", "mentor_id", TS, prev.alias("prev_date_time"))
