@@ -154,6 +154,17 @@ def test_idle_areas_have_null_counts_listed_first(spark):
     assert [r.n_sessions_canceled for r in a.cancellations_per_domain(s, dims).collect()] == [None, 1]
 
 
+def test_domain_breadth_keeps_mentees_without_a_known_area(spark):
+    rows = [(1, ts("2022-01-01 10:00:00"), 9, 1, "finished", None),
+            (2, ts("2022-01-02 10:00:00"), 9, 1, "finished", None),
+            (3, ts("2022-01-03 10:00:00"), 9, 2, "finished", 99),
+            (3, ts("2022-01-03 10:00:00"), 9, 2, "finished", 99),
+            (4, None, 9, 2, "canceled", 5),
+            (5, ts("2022-01-04 10:00:00"), 9, None, "finished", 7)]
+    got = [(r.n_domains, r.n_sessions) for r in a.domain_breadth(sessions(spark, rows)).collect()]
+    assert got == [(0, 1), (2, 1)]
+
+
 def test_domain_breadth_counts_mentees(spark):
     rows = [(i, ts("2022-08-01 10:00:00"), 1, 42, "finished", 1 + i % 2) for i in range(5)]
     assert [(r.n_domains, r.n_sessions) for r in a.domain_breadth(sessions(spark, rows)).collect()] == [(2, 1)]
