@@ -38,3 +38,15 @@ def test_calendar_gaps_with_split_hot_mentors_match_sql(spark, root, duck):
 
     split = a.session_calendar_gaps(tables.sessions(spark, root), hot_rows=100)
     assert_same(split, duck, a.SESSION_CALENDAR_GAPS_SQL)
+
+
+def test_session_report_lands_every_statement(spark, root, duck):
+    from tests.compare import duck_rows
+
+    report = a.session_report_job(spark, root).collect()
+    assert [r.statement for r in report] == list(a.REPORT_STATEMENTS)
+    for r in report:
+        landed = spark.read.parquet(r.table_path)
+        sql = getattr(a, f"{r.statement.upper()}_SQL")
+        assert r.n_rows == len(duck_rows(duck, sql))
+        assert_same(landed, duck, sql)
