@@ -286,33 +286,47 @@ def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: i
                           max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
     """Every timed session with the mentor's previous session time and the calendar gap.
 
-    Rows are windowed per (mentor, time bucket).  A hot mentor (more than
-    ``hot_rows`` rows, see ``quire.operators.skew``) gets one bucket per
-    ``bucket`` unit of time, so a mentor holding a large share of the log is
-    spread over many tasks; every other mentor is one bucket and windowed
-    whole.  The hot list is bounded by ``max_hot_keys`` and broadcast.  The
-    first row of a hot mentor's bucket takes its predecessor from the latest
-    time of the mentor's previous non-empty bucket, found by a window over the
-    per-bucket aggregate of hot rows (at most one row per bucket); with no hot
-    mentor that branch is empty and adaptive execution drops the join.  Rows sharing a time are taken
-    in ``session_id`` order, so the first of them gets the earlier time and the
-    others a zero gap.  Both sides of the join are partitioned by (mentor,
-    bucket), which the row window then reuses.
+    Rows are windowed per (mentor, time bucket).  An ordinary mentor is one
+    bucket and its rows are windowed whole.  A hot mentor (more than
+    ``hot_rows`` rows, see ``quire.operators.skew``; the broadcast hot list
+    is bounded by ``max_hot_keys``) gets one bucket per ``bucket`` unit of
+    time, so a mentor holding a large share of the log is spread over many
+    tasks, and its identical rows are first collapsed into one row with a
+    count by an aggregate that combines copies on each task: in time order
+    the first copy takes the previous session's time and every further copy
+    the same time, so only the first copy passes through the window and the
+    others are expanded straight from the aggregate (``skew.expand_counts``
+    spreads a huge group of copies over tasks).
+
+    The first session of a hot mentor's bucket takes its predecessor from the
+    latest time of the mentor's previous non-empty bucket, found by a window
+    over the per-bucket aggregate (at most one row per bucket); with no hot
+    mentor that branch is empty and adaptive execution drops it.  Sessions
+    sharing a time are taken in ``session_id`` order, so the first of them
+    gets the earlier time and the others a zero gap.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     timed = _timed(sessions).select("session_id", "mentor_id", TS)
-    hot = skew.hot_keys(timed, "mentor_id", hot_rows, max_hot_keys).select("mentor_id", F.lit(True).alias("_hot"))
+    hot = (skew.hot_keys(timed, "mentor_id", hot_rows, max_hot_keys)
+           .select("mentor_id", F.lit(True).alias("_hot")))
     split = F.when(F.col("_hot"), F.timestamp_diff(bucket, epoch, F.col(TS))).otherwise(F.lit(0).cast("long"))
     rows = (timed.join(F.broadcast(hot), on="mentor_id", how="left")
             .select("session_id", "mentor_id", TS, split.alias("bucket"), "_hot"))
-    carry = (rows.where(F.col("_hot")).groupBy("mentor_id", "bucket").agg(F.max(TS).alias("bucket_last"))
+    keys = ["session_id", "mentor_id", TS, "bucket"]
+    ordinary = rows.where(F.col("_hot").isNull()).select(*keys)
+    hot_distinct = rows.where(F.col("_hot")).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    carry = (hot_distinct.groupBy("mentor_id", "bucket").agg(F.max(TS).alias("bucket_last"))
              .select("mentor_id", "bucket",
                      F.lag("bucket_last").over(Window.partitionBy("mentor_id").orderBy("bucket"))
                      .alias("carry_prev")))
-    joined = rows.drop("_hot").join(carry, on=["mentor_id", "bucket"], how="left")
+    windowed = ordinary.unionByName(hot_distinct.select(*keys)).join(carry, on=["mentor_id", "bucket"], how="left")
     within = F.lag(TS).over(Window.partitionBy("mentor_id", "bucket").orderBy(TS, "session_id"))
-    prev = F.coalesce(within, F.col("carry_prev"))
-    with_prev = joined.select("session_id", "mentor_id", TS, prev.alias("prev_date_time"))
+    firsts = windowed.select("session_id", "mentor_id", TS,
+                             F.coalesce(within, F.col("carry_prev")).alias("prev_date_time"))
+    further = skew.expand_counts(hot_distinct.where(F.col("copies") > 1)
+                                 .withColumn("copies", F.col("copies") - 1), "copies")
+    with_prev = firsts.unionByName(further.select("session_id", "mentor_id", TS,
+                                                  F.col(TS).alias("prev_date_time")))
     months, rest = cal.calendar_gap_parts("prev_date_time", TS)
     rest_seconds = F.floor(rest / F.lit(1_000_000)).cast("long")
     return with_prev.select(

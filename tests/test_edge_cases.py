@@ -82,6 +82,7 @@ def test_calendar_gaps_match_brute_force_across_buckets_and_hot_mentor(spark, ho
         rows.append((i, t, mentor, 1, "finished", 1))
     rows.append((1000, rows[5][1], rows[5][2], 1, "finished", 1))   # a tie with another session
     rows.append((5, rows[5][1], rows[5][2], 1, "finished", 1))      # an exact copy
+    rows += [(7, rows[7][1], rows[7][2], 1, "finished", 1)] * 40       # a large group of copies
     s = sessions(spark, rows)
     split = {} if hot_rows is None else {"hot_rows": hot_rows}
     got = sorted((r.session_id, r.prev_date_time, r.gap_seconds)
@@ -254,3 +255,13 @@ def test_score_strategy_agreement_with_no_common_answer(spark):
     df = spark.createDataFrame([("100",), (None,)], "overall_score string")
     row = [r for r in score_strategy_agreement(df).collect() if (r.strategy_a, r.strategy_b) == (0, 2)][0]
     assert (row.n_both, row.n_only_b, row.n_differ, row.pct_differ, row.max_abs_diff) == (0, 1, 0, None, None)
+
+
+def test_expand_counts_numbers_every_copy_once(spark):
+    from quire.operators.skew import expand_counts
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 7), ("d", 10), ("e", 0), ("f", None)],
+                               "k string, n bigint")
+    got = sorted((r.k, r.copy_no) for r in expand_counts(df, "n", chunk_rows=3).collect())
+    want = sorted((k, i) for k, n in [("a", 1), ("b", 2), ("c", 7), ("d", 10)] for i in range(n))
+    assert got == want
