@@ -1,4 +1,8 @@
-"""Mentee cohorts of the booking log: who comes back in the months after the first booking.
+"""Cohorts and churn in the booking log: who comes back, and who stops.
+
+``mentee_retention`` follows mentees from the month of their first booking;
+``mentor_churn`` counts mentors who stop booking for a month and whether they
+come back.
 
 A mentee's cohort is the month of their first timed session (any status: a
 cancelled booking still shows the mentee came to the site, as in the
@@ -73,6 +77,70 @@ FROM s ORDER BY cohort_month, months_since
 """
 
 
+def _active_months(sessions: DataFrame, key: str, skip_placeholder: bool) -> DataFrame:
+    """(key, months): the set of month numbers in which each key has a timed session."""
+    rows = sessions.where(F.col(TS).isNotNull() & F.col(key).isNotNull())
+    if skip_placeholder:
+        rows = rows.where(F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
+    return rows.groupBy(key).agg(F.collect_set(cal.month_number(TS)).alias("months"))
+
+
+def mentor_churn(sessions: DataFrame, skip_placeholder: bool = True) -> DataFrame:
+    """Per month: mentors active the month before, how many of them have no session this month, and
+    how many of those book again in a later month.
+
+    Active means any timed session, any status; the 1970 placeholder time is
+    left out unless ``skip_placeholder`` is off.  A month appears when some
+    mentor was active in the month before it and it is not after the log's
+    last month.  ``churn_rate`` is ``n_churned / n_active_prev`` rounded half
+    away from zero to three decimals.  Churn is read from each mentor's set
+    of active months (a month in the set whose successor is not; a return is
+    any later month in the set), so the only shuffle of the log is the
+    map-side merged set per mentor, followed by one small aggregate per month.
+    """
+    sets = _active_months(sessions, "mentor_id", skip_placeholder)
+    last = sets.select(F.max(F.array_max("months"))).scalar()
+    m, months = F.col("m"), F.col("months")
+    per_month = sets.select("months", F.explode("months").alias("m")).where(m + 1 <= last)
+    gone = ~F.array_contains(months, m + 1)
+    out = (per_month.groupBy((m + 1).alias("month_no"))
+           .agg(F.count(F.lit(1)).alias("n_active_prev"), F.count_if(gone).alias("n_churned"),
+                F.count_if(gone & (F.array_max(months) > m + 1)).alias("n_returned")))
+    return (out.select(cal.month_of_number("month_no").alias("month_start"),
+                       cal.yy_mm(cal.month_of_number("month_no")).alias("yy_mm"),
+                       "n_active_prev", "n_churned", "n_returned",
+                       round_ratio("n_churned", "n_active_prev", 3).alias("churn_rate"))
+            .orderBy("month_start"))
+
+
+MENTOR_CHURN_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT mentor_id, year(session_date_time) * 12 + month(session_date_time) AS m
+  FROM mentor_sessions
+  WHERE session_date_time IS NOT NULL AND session_date_time <> TIMESTAMP '{PLACEHOLDER_TIME}'),
+l AS (SELECT max(m) AS last_m FROM a),
+p AS (SELECT m + 1 AS k, count(*) AS n_active_prev FROM a, l WHERE m + 1 <= last_m GROUP BY 1),
+c AS (
+  SELECT a.m + 1 AS k, count(*) AS n_churned,
+         count(*) FILTER (WHERE EXISTS (SELECT 1 FROM a a3 WHERE a3.mentor_id = a.mentor_id AND a3.m > a.m + 1))
+           AS n_returned
+  FROM a, l
+  WHERE a.m + 1 <= l.last_m
+    AND NOT EXISTS (SELECT 1 FROM a a2 WHERE a2.mentor_id = a.mentor_id AND a2.m = a.m + 1)
+  GROUP BY 1)
+SELECT make_date(CAST((k - 1) // 12 AS INTEGER), CAST((k - 1) % 12 + 1 AS INTEGER), 1) AS month_start,
+       strftime(make_date(CAST((k - 1) // 12 AS INTEGER), CAST((k - 1) % 12 + 1 AS INTEGER), 1), '%y-%m') AS yy_mm,
+       n_active_prev, coalesce(n_churned, 0) AS n_churned, coalesce(n_returned, 0) AS n_returned,
+       {q.round_ratio('coalesce(n_churned, 0)', 'n_active_prev', 3)} AS churn_rate
+FROM p LEFT JOIN c USING (k) ORDER BY 1
+"""
+
+
+def mentor_churn_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``mentor_churn`` over the ``mentor_sessions`` table under ``root``."""
+    return mentor_churn(tables.sessions(spark, root))
+
+
 def mentee_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``mentee_retention`` over the ``mentor_sessions`` table under ``root``."""
     return mentee_retention(tables.sessions(spark, root))

@@ -36,3 +36,28 @@ def test_cohorts_on_hand_made_rows(spark):
     kept = [(str(r.cohort_month), r.months_since, r.n_mentees)
             for r in cohorts.mentee_retention(df, skip_placeholder=False).collect()]
     assert kept[0] == ("1970-01-01", 0, 1) and ("1970-01-01", 613, 1) in kept
+
+
+def test_churn_matches_sql(spark, root, duck):
+    assert_same(cohorts.mentor_churn_job(spark, root), duck, cohorts.MENTOR_CHURN_SQL, ordered=True)
+
+
+def test_churn_on_hand_made_rows(spark):
+    t = dt.datetime.fromisoformat
+    rows = [
+        (1, t("2021-01-10 10:00:00"), 1, 100, "finished", 1),   # mentor 1: Jan, Mar -> churns in Feb, returns
+        (2, t("2021-03-10 10:00:00"), 1, 100, "canceled", 1),
+        (3, t("2021-01-11 10:00:00"), 2, 100, "finished", 1),   # mentor 2: Jan, Feb -> churns in Mar, never returns
+        (4, t("2021-02-11 10:00:00"), 2, 100, "finished", 1),
+        (4, t("2021-02-11 10:00:00"), 2, 100, "finished", 1),   # exact copy
+        (5, t("2021-01-12 10:00:00"), 3, 100, None, 1),         # mentor 3: Jan, Feb, Mar -> never churns
+        (6, t("2021-02-12 10:00:00"), 3, 100, "finished", 1),
+        (7, t("2021-03-12 10:00:00"), 3, 100, "finished", 1),
+        (8, t("1970-01-01 00:00:00"), 4, 100, "finished", 1),   # placeholder only: never active
+        (9, None, 5, 100, "finished", 1),                       # no time: never active
+    ]
+    df = spark.createDataFrame(rows, SESSIONS)
+    got = [(str(r.month_start), r.yy_mm, r.n_active_prev, r.n_churned, r.n_returned, r.churn_rate)
+           for r in cohorts.mentor_churn(df).collect()]
+    assert got == [("2021-02-01", "21-02", 3, 1, 1, 0.333),
+                   ("2021-03-01", "21-03", 2, 1, 0, 0.5)]
