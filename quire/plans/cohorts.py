@@ -2,7 +2,8 @@
 
 ``mentee_retention`` follows mentees from the month of their first booking;
 ``mentor_churn`` counts mentors who stop booking for a month and whether they
-come back.
+come back; ``mentee_first_domain_switch`` follows mentees from the subject
+area of their first session to the first other area they book.
 
 A mentee's cohort is the month of their first timed session (any status: a
 cancelled booking still shows the mentee came to the site, as in the
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import calendar as cal
 from quire.functions.numeric import round_ratio
+from quire.operators.joins import lookup_names
 from quire.plans import sqltext as q
 from quire.plans.audits import PLACEHOLDER_TIME
 from quire.sources import tables
@@ -141,6 +143,72 @@ def mentor_churn_job(spark: SparkSession, root: str) -> DataFrame:
     return mentor_churn(tables.sessions(spark, root))
 
 
+def mentee_first_domain_switch(sessions: DataFrame, areas: DataFrame, skip_placeholder: bool = True) -> DataFrame:
+    """Per subject area of mentees' first sessions: where those mentees went first when they
+    booked another area, with the count and the share of the area's mentees (three decimals).
+
+    Sessions of any status with a time, a mentee and an area count; the 1970
+    placeholder time is left out unless ``skip_placeholder`` is off.  A
+    mentee's sessions are ordered by time, then ``session_id``; the first
+    area is that of the first session and the next area that of the first
+    session in any other area (null when the mentee never switched).  Names
+    come from ``areas`` (null for an unknown id).
+
+    Each (mentee, area) pair is first reduced to its earliest (time,
+    session_id) by an aggregate with partial results, so a mentee's rows
+    never meet in one place; the per-mentee step then sorts one entry per area
+    the mentee used, a set bounded by the area dimension.  The next area is
+    the second entry: the area whose first use comes earliest after the
+    first area's.
+    """
+    rows = sessions.where(F.col(TS).isNotNull() & F.col("mentee_id").isNotNull()
+                          & F.col("mentor_domain_id").isNotNull())
+    if skip_placeholder:
+        rows = rows.where(F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
+    first_use = (rows.groupBy("mentee_id", "mentor_domain_id")
+                 .agg(F.min(F.struct(TS, "session_id")).alias("first")))
+    ordered = (first_use.groupBy("mentee_id")
+               .agg(F.array_sort(F.collect_list(F.struct("first", "mentor_domain_id"))).alias("uses")))
+    pairs = ordered.select(F.col("uses")[0]["mentor_domain_id"].alias("first_domain_id"),
+                           F.try_element_at("uses", F.lit(2))["mentor_domain_id"].alias("next_domain_id"))
+    counts = pairs.groupBy("first_domain_id", "next_domain_id").agg(F.count(F.lit(1)).alias("n_mentees"))
+    size = F.sum("n_mentees").over(Window.partitionBy("first_domain_id"))
+    named = lookup_names(lookup_names(counts.withColumn("mentees_in_area", size), areas, "first_domain_id")
+                         .withColumnRenamed("name", "first_domain"), areas, "next_domain_id")
+    return (named.select("first_domain_id", "first_domain", "next_domain_id",
+                         F.col("name").alias("next_domain"), "n_mentees",
+                         round_ratio("n_mentees", "mentees_in_area", 3).alias("share"))
+            .orderBy("first_domain_id", F.asc_nulls_first("next_domain_id")))
+
+
+MENTEE_FIRST_DOMAIN_SWITCH_SQL = f"""
+WITH r AS (
+  SELECT mentee_id, mentor_domain_id AS d,
+         row_number() OVER (PARTITION BY mentee_id ORDER BY session_date_time, session_id) AS rn,
+         session_date_time, session_id
+  FROM mentor_sessions
+  WHERE session_date_time IS NOT NULL AND mentee_id IS NOT NULL AND mentor_domain_id IS NOT NULL
+    AND session_date_time <> TIMESTAMP '{PLACEHOLDER_TIME}'),
+f AS (SELECT mentee_id, d AS first_d FROM r WHERE rn = 1),
+n AS (
+  SELECT f.mentee_id, f.first_d,
+         (SELECT r.d FROM r WHERE r.mentee_id = f.mentee_id AND r.d <> f.first_d
+          ORDER BY r.session_date_time, r.session_id LIMIT 1) AS next_d
+  FROM f),
+c AS (SELECT first_d, next_d, count(*) AS n_mentees FROM n GROUP BY 1, 2)
+SELECT c.first_d AS first_domain_id, a1.name AS first_domain, c.next_d AS next_domain_id, a2.name AS next_domain,
+       c.n_mentees,
+       {q.round_ratio('c.n_mentees', 'sum(c.n_mentees) OVER (PARTITION BY c.first_d)', 3)} AS share
+FROM c LEFT JOIN subject_areas a1 ON a1.id = c.first_d LEFT JOIN subject_areas a2 ON a2.id = c.next_d
+ORDER BY 1, 3 NULLS FIRST
+"""
+
+
+def mentee_first_domain_switch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``mentee_first_domain_switch`` over ``mentor_sessions`` and ``subject_areas`` under ``root``."""
+    return mentee_first_domain_switch(tables.sessions(spark, root), tables.subject_areas(spark, root))
+
+
 def mentee_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``mentee_retention`` over the ``mentor_sessions`` table under ``root``."""
     return mentee_retention(tables.sessions(spark, root))

@@ -61,3 +61,31 @@ def test_churn_on_hand_made_rows(spark):
            for r in cohorts.mentor_churn(df).collect()]
     assert got == [("2021-02-01", "21-02", 3, 1, 1, 0.333),
                    ("2021-03-01", "21-03", 2, 1, 0, 0.5)]
+
+
+def test_first_domain_switch_matches_sql(spark, root, duck):
+    assert_same(cohorts.mentee_first_domain_switch_job(spark, root), duck,
+                cohorts.MENTEE_FIRST_DOMAIN_SWITCH_SQL, ordered=True)
+
+
+def test_first_domain_switch_on_hand_made_rows(spark):
+    t = dt.datetime.fromisoformat
+    rows = [
+        (1, t("2021-01-01 10:00:00"), 9, 1, "finished", 5),     # mentee 1: 5, 5, 7, 9 -> next area 7
+        (2, t("2021-01-02 10:00:00"), 9, 1, "finished", 5),
+        (3, t("2021-01-03 10:00:00"), 9, 1, "canceled", 7),
+        (4, t("2021-01-04 10:00:00"), 9, 1, "finished", 9),
+        (10, t("2021-01-01 10:00:00"), 9, 2, "finished", 7),    # mentee 2: same time, lower id first -> 9 then 7
+        (9, t("2021-01-01 10:00:00"), 9, 2, "finished", 9),
+        (20, t("2021-01-01 10:00:00"), 9, 3, "finished", 5),    # mentee 3: one area, copied -> no switch
+        (20, t("2021-01-01 10:00:00"), 9, 3, "finished", 5),
+        (30, t("2021-01-01 10:00:00"), 9, 4, "finished", None),  # mentee 4: null area left out -> 99 only
+        (31, t("2021-01-02 10:00:00"), 9, 4, "finished", 99),
+        (40, t("1970-01-01 00:00:00"), 9, 5, "finished", 7),    # mentee 5: placeholder left out -> 5 only
+        (41, t("2021-01-02 10:00:00"), 9, 5, "finished", 5),
+    ]
+    areas = spark.createDataFrame([(5, "QA"), (7, "UX"), (9, "Data")], "id bigint, name string")
+    got = [(r.first_domain_id, r.first_domain, r.next_domain_id, r.next_domain, r.n_mentees, r.share)
+           for r in cohorts.mentee_first_domain_switch(spark.createDataFrame(rows, SESSIONS), areas).collect()]
+    assert got == [(5, "QA", None, None, 2, 0.667), (5, "QA", 7, "UX", 1, 0.333),
+                   (9, "Data", 7, "UX", 1, 1.0), (99, None, None, None, 1, 1.0)]
