@@ -124,11 +124,13 @@ def histogram(df: DataFrame, by: str, value: str, bins: int = 25) -> DataFrame:
     edge always lands in the bin the edges say.  When min equals max, bin 1
     holds everything.  Counting works on the frequency table; the per-group
     counts (at most ``bins`` entries) are gathered into a map so empty bins can
-    be emitted without a second pass.
+    be emitted without a second pass.  Each group's range is an aggregate of
+    one row per group joined back, so no window gathers a group's distinct
+    values into one task.
     """
-    whole = Window.partitionBy(by)
-    freq = frequencies(df, by, value).select(
-        by, value, "f", F.min(value).over(whole).alias("lo0"), F.max(value).over(whole).alias("hi0"))
+    freq = frequencies(df, by, value)
+    ranges = freq.groupBy(by).agg(F.min(value).alias("lo0"), F.max(value).alias("hi0"))
+    freq = freq.join(ranges, on=by, how="inner")
     w = (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
     x, lo0 = F.col(value), F.col("lo0")
     guess = F.least(F.greatest(F.floor(F.try_divide(x - lo0, w)).cast("int") + 1, F.lit(1)), F.lit(bins))
