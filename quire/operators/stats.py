@@ -35,23 +35,27 @@ def frequencies(df: DataFrame, by: str, value: str, keep_null: bool = False) ->
     return rows.groupBy(by, value).agg(F.count(F.lit(1)).alias("f"))
 
 
-def _with_group_totals(freq: DataFrame, by: str, value: str, median: bool = False) -> DataFrame:
-    """Frequency rows with the group's n, mean, running count c (and median).
-
-    The windows run over the frequency table, one row per distinct value, and
-    share one partitioning and ordering, so Spark evaluates them in a single
-    window operator.
+def _with_group_totals(freq: DataFrame, by: str, value: str, median: bool = False,
+                       running: bool = False) -> DataFrame:
+    """Frequency rows with the group's n and mean (and median), plus the running count c.
+
+    Group totals are an aggregate with one row per group, joined back on the
+    group key (null-safe), so they gather nothing into one task.  Only the
+    running count, which needs each group's values in order, is a window over
+    the frequency table; it is computed only when ``running`` is set.
     """
-    whole = Window.partitionBy(by)
-    upto = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = F.col(value)
     f = F.when(x.isNotNull(), F.col("f"))
-    cols = [F.sum(f).over(whole).alias("n"),
-            (F.sum(f * x).over(whole) / F.sum(f).over(whole)).alias("mu"),
-            F.sum(f).over(upto).alias("c")]
+    aggs = [F.sum(f).alias("n"), (F.sum(f * x) / F.sum(f)).alias("mu")]
     if median:
-        cols.append(F.percentile(x, 0.5, f).over(whole).alias("med"))
-    return freq.select(by, value, "f", *cols)
+        aggs.append(F.percentile(x, 0.5, f).alias("med"))
+    totals = freq.groupBy(by).agg(*aggs).withColumnRenamed(by, "_by")
+    out = (freq.join(totals, freq[by].eqNullSafe(totals["_by"]), "inner")
+           .select(by, value, "f", *[a for a in ("n", "mu", "med") if a in totals.columns]))
+    if running:
+        upto = Window.partitionBy(by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = out.withColumn("c", F.sum(f).over(upto))
+    return out
 
 
 def _moments(value: str) -> list:
@@ -97,7 +101,7 @@ def describe_extended(df: DataFrame, by: str, value: str) -> DataFrame:
     inside the kept ranks.  MAD is the weighted median of absolute deviations
     from the median.  All of it comes from one scan and one frequency table.
     """
-    freq = _with_group_totals(frequencies(df, by, value, keep_null=True), by, value, median=True)
+    freq = _with_group_totals(frequencies(df, by, value, keep_null=True), by, value, median=True, running=True)
     f, x, n_all, c = F.col("f"), F.col(value), F.col("n"), F.col("c")
     k = F.floor(n_all * TRIM_SHARE)
     kept = F.when(x.isNotNull(), F.greatest(F.lit(0), F.least(c, n_all - k) - F.greatest(c - f, k)))

@@ -265,3 +265,11 @@ def test_expand_counts_numbers_every_copy_once(spark):
     got = sorted((r.k, r.copy_no) for r in expand_counts(df, "n", chunk_rows=3).collect())
     want = sorted((k, i) for k, n in [("a", 1), ("b", 2), ("c", 7), ("d", 10)] for i in range(n))
     assert got == want
+
+
+def test_summaries_keep_all_null_and_null_key_groups(spark):
+    df = spark.createDataFrame([(0, 1.0), (0, 3.0), (1, None), (None, 2.0), (None, 2.0)], "g int, v double")
+    basic = {r.g: (r.n, r.mean, r.q50) for r in stats.describe_basic(df, "g", "v").collect()}
+    assert basic == {0: (2, 2.0, 2.0), 1: (0, None, None), None: (2, 2.0, 2.0)}
+    ext = {r.g: (r.n, r.median, r.trimmed, r.mad) for r in stats.describe_extended(df, "g", "v").collect()}
+    assert ext[0] == (2, 2.0, 2.0, pytest.approx(1.4826)) and ext[1][0] == 0 and ext[None][:3] == (2, 2.0, 2.0)
