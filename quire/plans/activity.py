@@ -429,6 +429,39 @@ GROUP BY isodow(session_date_time), 1 ORDER BY 2 DESC, isodow(session_date_time)
 """
 
 
+def weekday_hour_load(sessions: DataFrame, month: str = DEFAULT_MONTH) -> DataFrame:
+    """Sessions per weekday and hour of day within ``month`` (any status), Monday 0 h first.
+
+    The hour-of-week view of the weekday report, to plan when mentors should
+    be available.  Only (weekday, hour) cells with a session appear; ``share``
+    is the cell's part of the month's sessions, rounded half away from zero to
+    three decimals.  The month is a timestamp range, so it reaches the Parquet
+    scan; the count is one aggregate with map-side partial counts into at
+    most 168 cells, and the share's total is a window over those cells only.
+    """
+    per = (sessions.where(cal.in_month(TS, month))
+           .groupBy(cal.weekday_index(TS).alias("weekday_no"), F.hour(TS).alias("hour"))
+           .agg(F.count(F.lit(1)).alias("n_sessions")))
+    total = F.sum("n_sessions").over(Window.partitionBy())
+    return (per.select("weekday_no", cal.weekday_name_of_index("weekday_no").alias("weekday"),
+                       F.col("hour").cast("int").alias("hour"), "n_sessions",
+                       round_ratio(F.col("n_sessions"), total, 3).alias("share"))
+            .orderBy("weekday_no", "hour"))
+
+
+WEEKDAY_HOUR_LOAD_SQL = f"""
+WITH c AS (
+  SELECT isodow(session_date_time) AS wd, hour(session_date_time) AS h, count(*) AS n
+  FROM mentor_sessions
+  WHERE session_date_time >= TIMESTAMP '2022-08-01' AND session_date_time < TIMESTAMP '2022-09-01'
+  GROUP BY 1, 2)
+SELECT CAST(wd AS INTEGER) AS weekday_no,
+       (['monday', 'tuesday', 'wednesday', 'thursday', 'friday', 'saturday', 'sunday'])[wd] AS weekday,
+       CAST(h AS INTEGER) AS hour, n AS n_sessions, {q.round_ratio('n', 'sum(n) OVER ()', 3)} AS share
+FROM c ORDER BY 1, 3
+"""
+
+
 def peak_weekday(sessions: DataFrame, areas: DataFrame) -> DataFrame:
     """Per subject area, the weekday with most finished sessions (ties Monday first).
 
@@ -617,6 +650,10 @@ def weekday_load_job(spark: SparkSession, root: str) -> DataFrame:
     return weekday_load(tables.sessions(spark, root))
 
 
+def weekday_hour_load_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekday_hour_load(tables.sessions(spark, root))
+
+
 def peak_weekday_job(spark: SparkSession, root: str) -> DataFrame:
     return peak_weekday(tables.sessions(spark, root), tables.subject_areas(spark, root))
 

@@ -273,3 +273,12 @@ def test_summaries_keep_all_null_and_null_key_groups(spark):
     assert basic == {0: (2, 2.0, 2.0), 1: (0, None, None), None: (2, 2.0, 2.0)}
     ext = {r.g: (r.n, r.median, r.trimmed, r.mad) for r in stats.describe_extended(df, "g", "v").collect()}
     assert ext[0] == (2, 2.0, 2.0, pytest.approx(1.4826)) and ext[1][0] == 0 and ext[None][:3] == (2, 2.0, 2.0)
+
+
+def test_weekday_hour_load_cells_and_shares(spark):
+    times = ["2022-08-01 09:15:00", "2022-08-01 09:45:00", "2022-08-08 09:00:00",   # Mondays, 9 h
+             "2022-08-07 23:59:59",                                                # Sunday, 23 h
+             "2022-07-31 10:00:00", "2022-09-01 00:00:00"]                         # outside August
+    s = sessions(spark, [(i, ts(t), 3, 1, None, 1) for i, t in enumerate(times)])
+    got = [(r.weekday_no, r.weekday, r.hour, r.n_sessions, r.share) for r in a.weekday_hour_load(s).collect()]
+    assert got == [(1, "monday", 9, 3, 0.75), (7, "sunday", 23, 1, 0.25)]
