@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions.numeric import round_ratio
+from quire.operators.joins import lookup_names
 from quire.operators.ranking import top_k
 from quire.plans import sqltext as q
 from quire.sources import tables
@@ -96,6 +97,51 @@ FROM k, tot, r WHERE r.rank_no = least(k.top_k, (SELECT count(*) FROM per))
 """
 
 
+def mentor_area_consistency(sessions: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per mentor: the most used subject area and how many sessions fall in it, in other areas or in none.
+
+    ``main_domain_id`` is the known or unknown (non-null) area with the most
+    sessions, ties to the lower id, null when every session lacks an area;
+    its name comes from ``areas`` (null for an unknown id).  ``share_main``
+    is ``n_main / n_sessions`` rounded half away from zero to three
+    decimals; ``n_areas`` counts distinct non-null areas.  Repeated rows count
+    each time.  Counts per (mentor, area) are an aggregate with map-side
+    partial counts, so a hot mentor reaches the second aggregate as at most
+    one row per area; the main area is a max over (count, -id) structs there.
+    """
+    d, n = F.col("mentor_domain_id"), F.col("n")
+    per_area = sessions.groupBy("mentor_id", "mentor_domain_id").agg(F.count(F.lit(1)).alias("n"))
+    per_mentor = per_area.groupBy("mentor_id").agg(
+        F.sum(n).alias("n_sessions"),
+        F.sum(F.when(d.isNull(), n).otherwise(F.lit(0))).alias("n_no_area"),
+        F.count(d).alias("n_areas"),
+        F.max(F.when(d.isNotNull(), F.struct(n.alias("n"), (-d).alias("neg_id")))).alias("best"))
+    n_main = F.coalesce(F.col("best.n"), F.lit(0)).cast("long")
+    rows = per_mentor.select(
+        "mentor_id", (-F.col("best.neg_id")).alias("main_domain_id"), "n_sessions", n_main.alias("n_main"),
+        (F.col("n_sessions") - n_main - F.col("n_no_area")).alias("n_other"),
+        F.col("n_no_area").cast("long").alias("n_no_area"), "n_areas",
+        round_ratio(n_main, F.col("n_sessions"), 3).alias("share_main"))
+    named = lookup_names(rows, areas, "main_domain_id")
+    return named.select("mentor_id", "main_domain_id", F.col("name").alias("main_domain"), "n_sessions",
+                        "n_main", "n_other", "n_no_area", "n_areas", "share_main")
+
+
+MENTOR_AREA_CONSISTENCY_SQL = f"""
+WITH pa AS (SELECT mentor_id, mentor_domain_id AS d, count(*) AS n FROM mentor_sessions GROUP BY 1, 2),
+b AS (SELECT mentor_id, d, n, row_number() OVER (PARTITION BY mentor_id ORDER BY n DESC, d) AS rn
+      FROM pa WHERE d IS NOT NULL),
+t AS (SELECT mentor_id, CAST(sum(n) AS BIGINT) AS n_sessions,
+             CAST(coalesce(sum(n) FILTER (WHERE d IS NULL), 0) AS BIGINT) AS n_no_area, count(d) AS n_areas
+      FROM pa GROUP BY 1)
+SELECT t.mentor_id, b.d AS main_domain_id, a.name AS main_domain, t.n_sessions,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS n_main,
+       CAST(t.n_sessions - coalesce(b.n, 0) - t.n_no_area AS BIGINT) AS n_other, t.n_no_area, t.n_areas,
+       {q.round_ratio('coalesce(b.n, 0)', 't.n_sessions', 3)} AS share_main
+FROM t LEFT JOIN b ON b.mentor_id = t.mentor_id AND b.rn = 1 LEFT JOIN subject_areas a ON a.id = b.d
+"""
+
+
 def session_status_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return session_status_audit(tables.sessions(spark, root))
 
@@ -104,5 +150,9 @@ def placeholder_time_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return placeholder_time_audit(tables.sessions(spark, root))
 
 
+def mentor_area_consistency_job(spark: SparkSession, root: str) -> DataFrame:
+    return mentor_area_consistency(tables.sessions(spark, root), tables.subject_areas(spark, root))
+
+
 def mentor_load_concentration_job(spark: SparkSession, root: str) -> DataFrame:
     return mentor_load_concentration(tables.sessions(spark, root))

@@ -9,6 +9,7 @@ CASES = [
     ("session_status_audit", au.session_status_audit_job, au.SESSION_STATUS_AUDIT_SQL),
     ("placeholder_time_audit", au.placeholder_time_audit_job, au.PLACEHOLDER_TIME_AUDIT_SQL),
     ("mentor_load_concentration", au.mentor_load_concentration_job, au.MENTOR_LOAD_CONCENTRATION_SQL),
+    ("mentor_area_consistency", au.mentor_area_consistency_job, au.MENTOR_AREA_CONSISTENCY_SQL),
 ]
 
 

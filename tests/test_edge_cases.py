@@ -282,3 +282,19 @@ def test_weekday_hour_load_cells_and_shares(spark):
     s = sessions(spark, [(i, ts(t), 3, 1, None, 1) for i, t in enumerate(times)])
     got = [(r.weekday_no, r.weekday, r.hour, r.n_sessions, r.share) for r in a.weekday_hour_load(s).collect()]
     assert got == [(1, "monday", 9, 3, 0.75), (7, "sunday", 23, 1, 0.25)]
+
+
+def test_mentor_area_consistency_ties_nulls_and_unknown_ids(spark):
+    from quire.plans.audits import mentor_area_consistency
+
+    rows = ([(1, ts("2022-01-01 10:00:00"), 1, 1, "finished", 7)] * 2           # copies count twice
+            + [(2, ts("2022-01-02 10:00:00"), 1, 1, "finished", 5),
+               (3, ts("2022-01-03 10:00:00"), 1, 1, "finished", 5),
+               (4, None, 1, 1, "finished", None),
+               (5, ts("2022-01-05 10:00:00"), 2, 1, "finished", None),          # mentor 2: no area at all
+               (6, ts("2022-01-06 10:00:00"), 3, 1, "canceled", 99)])           # mentor 3: unknown area
+    got = {r.mentor_id: tuple(r)[1:] for r in
+           mentor_area_consistency(sessions(spark, rows), areas(spark, [(5, "QA"), (7, "UX")])).collect()}
+    assert got == {1: (5, "QA", 5, 2, 2, 1, 2, 0.4),
+                   2: (None, None, 1, 0, 0, 1, 0, 0.0),
+                   3: (99, None, 1, 1, 0, 0, 1, 1.0)}
