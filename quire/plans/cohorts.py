@@ -3,7 +3,9 @@
 ``mentee_retention`` follows mentees from the month of their first booking;
 ``mentor_churn`` counts mentors who stop booking for a month and whether they
 come back; ``mentee_first_domain_switch`` follows mentees from the subject
-area of their first session to the first other area they book.
+area of their first session to the first other area they book;
+``mentee_cancellation_streaks`` finds the longest run of cancellations in
+each mentee's bookings.
 
 A mentee's cohort is the month of their first timed session (any status: a
 cancelled booking still shows the mentee came to the site, as in the
@@ -20,11 +22,12 @@ hundred rows at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.functions import calendar as cal
 from quire.functions.numeric import round_ratio
+from quire.operators import skew
 from quire.operators.joins import lookup_names
 from quire.plans import sqltext as q
 from quire.plans.audits import PLACEHOLDER_TIME
@@ -209,6 +212,103 @@ def mentee_first_domain_switch_job(spark: SparkSession, root: str) -> DataFrame:
     return mentee_first_domain_switch(tables.sessions(spark, root), tables.subject_areas(spark, root))
 
 
+CANCELED = "canceled"
+
+
+def _fold_runs(summaries: Column) -> Column:
+    """Longest run over time-ordered bucket summaries (n, prefix, suffix, best), folded left to right.
+
+    The state is (best so far, run still open at the end); a bucket that is
+    cancelled throughout extends the open run, any other bucket closes it
+    with its leading run and opens its trailing run.
+    """
+    zero = F.lit(0).cast("long")
+
+    def step(acc, x):
+        full = x["prefix"] == x["n"]
+        joined = acc["cur"] + x["prefix"]
+        best = F.greatest(acc["best"], joined, x["best"])
+        cur = F.when(full, joined).otherwise(x["suffix"])
+        return F.struct(best.alias("best"), cur.alias("cur"))
+
+    return F.aggregate(summaries, F.struct(zero.alias("best"), zero.alias("cur")), step,
+                       lambda acc: F.greatest(acc["best"], acc["cur"]))
+
+
+def mentee_cancellation_streaks(sessions: DataFrame, bucket: str = "HOUR", hot_rows: int = skew.HOT_KEY_ROWS,
+                                max_hot_keys: int = skew.MAX_HOT_KEYS, skip_placeholder: bool = True) -> DataFrame:
+    """Per mentee: booked sessions, cancelled ones, and the longest run of consecutive cancellations.
+
+    Sessions are counted once however often the export repeats them, ordered
+    by time, then ``session_id``; only the exact status 'canceled' counts as
+    a cancellation.  Rows without a time or a mentee are left out, and so,
+    unless ``skip_placeholder`` is off, are rows with the 1970 placeholder.
+
+    A hot mentee (see ``quire.operators.skew``) is cut into ``bucket`` units
+    of time, every other mentee is one bucket.  Within a bucket one ordered
+    window gives, for each session, the run of cancellations ending there; an
+    aggregate over the same partitioning summarises the bucket as (sessions,
+    leading run, trailing run, longest run).  Each mentee's summaries (at
+    most one per bucket of the log's time span) are then folded in time order
+    with ``aggregate``, joining runs across bucket edges, so the result is
+    exact and no task holds a mentee's whole history.
+    """
+    rows = sessions.where(F.col(TS).isNotNull() & F.col("mentee_id").isNotNull())
+    if skip_placeholder:
+        rows = rows.where(F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
+    cancelled = F.coalesce(F.col("session_status") == F.lit(CANCELED), F.lit(False))
+    booked = rows.select("mentee_id", "session_id", TS, cancelled.alias("is_cancel")).distinct()
+    hot = (skew.hot_keys(booked, "mentee_id", hot_rows, max_hot_keys)
+           .select("mentee_id", F.lit(True).alias("_hot")))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    split = F.when(F.col("_hot"), F.timestamp_diff(bucket, epoch, F.col(TS))).otherwise(F.lit(0).cast("long"))
+    b = (booked.join(F.broadcast(hot), on="mentee_id", how="left")
+         .select("mentee_id", "session_id", TS, "is_cancel", split.alias("bucket")))
+    order = Window.partitionBy("mentee_id", "bucket").orderBy(TS, "session_id")
+    rn = F.row_number().over(order)
+    last_kept = F.max(F.when(~F.col("is_cancel"), rn)).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = b.select("mentee_id", "bucket", "is_cancel", rn.alias("rn"), last_kept.alias("last_kept"))
+    run = (F.col("rn") - F.coalesce(F.col("last_kept"), F.lit(0))).cast("long")
+    per_bucket = (ranked.withColumn("run", run)
+                  .groupBy("mentee_id", "bucket")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count_if("is_cancel").alias("n_cancel"),
+                       F.coalesce(F.max(F.when(F.col("last_kept").isNull(), F.col("run"))),
+                                  F.lit(0).cast("long")).alias("prefix"),
+                       F.max_by("run", "rn").alias("suffix"), F.max("run").alias("best")))
+    summary = F.struct("bucket", "n", "prefix", "suffix", "best")
+    per_mentee = per_bucket.groupBy("mentee_id").agg(
+        F.sum("n").alias("n_sessions"), F.sum("n_cancel").alias("n_canceled"),
+        F.array_sort(F.collect_list(summary)).alias("buckets"))
+    return per_mentee.select("mentee_id", F.col("n_sessions").cast("long").alias("n_sessions"),
+                             F.col("n_canceled").cast("long").alias("n_canceled"),
+                             _fold_runs(F.col("buckets")).alias("longest_cancel_streak"))
+
+
+MENTEE_CANCELLATION_STREAKS_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT mentee_id, session_id, session_date_time AS ts,
+         coalesce(session_status = 'canceled', false) AS c
+  FROM mentor_sessions
+  WHERE session_date_time IS NOT NULL AND mentee_id IS NOT NULL
+    AND session_date_time <> TIMESTAMP '{PLACEHOLDER_TIME}'),
+g AS (
+  SELECT *, row_number() OVER (PARTITION BY mentee_id ORDER BY ts, session_id)
+          - row_number() OVER (PARTITION BY mentee_id, c ORDER BY ts, session_id) AS island
+  FROM s),
+runs AS (SELECT mentee_id, max(len) AS longest FROM (
+           SELECT mentee_id, island, count(*) AS len FROM g WHERE c GROUP BY 1, 2) GROUP BY 1),
+t AS (SELECT mentee_id, count(*) AS n_sessions, count(*) FILTER (WHERE c) AS n_canceled FROM s GROUP BY 1)
+SELECT t.mentee_id, t.n_sessions, t.n_canceled, CAST(coalesce(runs.longest, 0) AS BIGINT) AS longest_cancel_streak
+FROM t LEFT JOIN runs USING (mentee_id)
+"""
+
+
+def mentee_cancellation_streaks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run ``mentee_cancellation_streaks`` over the ``mentor_sessions`` table under ``root``."""
+    return mentee_cancellation_streaks(tables.sessions(spark, root))
+
+
 def mentee_retention_job(spark: SparkSession, root: str) -> DataFrame:
     """Run ``mentee_retention`` over the ``mentor_sessions`` table under ``root``."""
     return mentee_retention(tables.sessions(spark, root))

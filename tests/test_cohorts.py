@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from quire.plans import cohorts
 from tests.compare import assert_same
 
@@ -89,3 +91,41 @@ def test_first_domain_switch_on_hand_made_rows(spark):
            for r in cohorts.mentee_first_domain_switch(spark.createDataFrame(rows, SESSIONS), areas).collect()]
     assert got == [(5, "QA", None, None, 2, 0.667), (5, "QA", 7, "UX", 1, 0.333),
                    (9, "Data", 7, "UX", 1, 1.0), (99, None, None, None, 1, 1.0)]
+
+
+def test_cancellation_streaks_match_sql(spark, root, duck):
+    from quire.sources import tables
+
+    assert_same(cohorts.mentee_cancellation_streaks_job(spark, root), duck,
+                cohorts.MENTEE_CANCELLATION_STREAKS_SQL)
+    split = cohorts.mentee_cancellation_streaks(tables.sessions(spark, root), hot_rows=20)
+    assert_same(split, duck, cohorts.MENTEE_CANCELLATION_STREAKS_SQL)
+
+
+@pytest.mark.parametrize("hot_rows", [None, 20, 0], ids=["none_hot", "one_hot", "all_hot"])
+def test_cancellation_streaks_match_brute_force_across_buckets(spark, hot_rows):
+    import random
+
+    rng = random.Random(11)
+    start = dt.datetime(2022, 3, 1, 8, 0, 0)
+    rows = []
+    for i in range(300):
+        mentee = 1 if i % 4 else rng.randint(2, 5)     # mentee 1 holds three quarters of the rows
+        t = start + dt.timedelta(minutes=rng.randint(0, 60 * 30))
+        status = rng.choice(["canceled", "canceled", "canceled", "finished", None, "Canceled"])
+        rows.append((i, t, 9, mentee, status, 1))
+    rows += [rows[3]] * 5                                # copies count once
+    rows.append((999, rows[10][1], 9, rows[10][3], "canceled", 1))   # a tie in time, ordered by id
+    split = {} if hot_rows is None else {"hot_rows": hot_rows}
+    got = {r.mentee_id: (r.n_sessions, r.n_canceled, r.longest_cancel_streak)
+           for r in cohorts.mentee_cancellation_streaks(spark.createDataFrame(rows, SESSIONS), **split).collect()}
+
+    want = {}
+    for mentee in {r[3] for r in rows}:
+        mine = sorted({(r[1], r[0], r[4] == "canceled") for r in rows if r[3] == mentee})
+        best = run = 0
+        for _, _, c in mine:
+            run = run + 1 if c else 0
+            best = max(best, run)
+        want[mentee] = (len(mine), sum(c for _, _, c in mine), best)
+    assert got == want
