@@ -62,3 +62,10 @@ def test_calendar_gaps_window_is_split_by_bucket_and_hot_list_is_broadcast(spark
     assert "BroadcastExchange" in text
     assert re.search(r"windowspecdefinition\(mentor_id#\d+L, bucket#\d+L, session_date_time", text)
     assert not re.search(r"windowspecdefinition\(mentor_id#\d+L, session_date_time", text)
+
+
+def test_cancellation_streak_window_is_split_by_bucket(spark, root):
+    text = plan(cohorts.mentee_cancellation_streaks_job(spark, root))
+    assert "BroadcastExchange" in text
+    assert re.search(r"windowspecdefinition\(mentee_id#\d+L, bucket#\d+L, session_date_time", text)
+    assert not re.search(r"windowspecdefinition\(mentee_id#\d+L, session_date_time", text)
