@@ -520,6 +520,55 @@ ORDER BY per.n_users DESC, r.id LIMIT 10
 """
 
 
+def region_activity(users: DataFrame, sessions: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per known region: users, users active in their role, sessions they took part in, and
+    sessions per active user (two decimals, half away from zero).
+
+    A mentee is active when named in ``mentee_id`` of any session, a mentor in
+    ``mentor_id`` (any status or time, as in the inactive-user report);
+    ``n_sessions`` counts those session rows, repeated rows each time, so a
+    session between two users of one region counts for both.  Users of other
+    roles count as users only.  Regions without users are left out.
+
+    Session counts per (role, user) are an aggregate with map-side partial
+    counts, joined to the users on that key; the per-region totals are a
+    second aggregate, so a region holding a third of the users is combined on
+    each task before its shuffle.
+    """
+    per_user = _active_pairs(sessions).groupBy("role", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = users.join(per_user, on=["role", "user_id"], how="left")
+    per_region = (joined.where(F.col("region_id").isNotNull())
+                  .groupBy(F.col("region_id").alias("id"))
+                  .agg(F.count(F.lit(1)).alias("n_users"),
+                       F.count_if((F.col("role") == "mentee") & F.col("n").isNotNull()).alias("n_active_mentees"),
+                       F.count_if((F.col("role") == "mentor") & F.col("n").isNotNull()).alias("n_active_mentors"),
+                       F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_sessions")))
+    known = per_region.join(regions, on="id", how="inner")
+    active = F.col("n_active_mentees") + F.col("n_active_mentors")
+    return (known.select("id", "name", "n_users", "n_active_mentees", "n_active_mentors", "n_sessions",
+                         round_ratio("n_sessions", active, 2).alias("sessions_per_active_user"))
+            .orderBy("id"))
+
+
+REGION_ACTIVITY_SQL = f"""
+WITH a AS (
+  SELECT 'mentee' AS role, mentee_id AS user_id FROM mentor_sessions WHERE mentee_id IS NOT NULL
+  UNION ALL
+  SELECT 'mentor', mentor_id FROM mentor_sessions WHERE mentor_id IS NOT NULL),
+pu AS (SELECT role, user_id, count(*) AS n FROM a GROUP BY 1, 2),
+pr AS (
+  SELECT u.region_id AS id, count(*) AS n_users,
+         count(*) FILTER (WHERE u.role = 'mentee' AND pu.n IS NOT NULL) AS n_active_mentees,
+         count(*) FILTER (WHERE u.role = 'mentor' AND pu.n IS NOT NULL) AS n_active_mentors,
+         CAST(coalesce(sum(pu.n), 0) AS BIGINT) AS n_sessions
+  FROM platform_users u LEFT JOIN pu ON pu.role = u.role AND pu.user_id = u.user_id
+  WHERE u.region_id IS NOT NULL GROUP BY 1)
+SELECT r.id, r.name, pr.n_users, pr.n_active_mentees, pr.n_active_mentors, pr.n_sessions,
+       {q.round_ratio('pr.n_sessions', 'pr.n_active_mentees + pr.n_active_mentors', 2)} AS sessions_per_active_user
+FROM pr JOIN user_regions r ON r.id = pr.id ORDER BY r.id
+"""
+
+
 def mentors_per_domain(sessions: DataFrame, areas: DataFrame) -> DataFrame:
     """Distinct mentors per subject area; idle areas kept with null, listed first."""
     per = (sessions.where(F.col("mentor_domain_id").isNotNull())
@@ -662,6 +711,10 @@ def top_regions_job(spark: SparkSession, root: str) -> DataFrame:
     return top_regions(tables.users(spark, root), tables.user_regions(spark, root))
 
 
+def region_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return region_activity(tables.users(spark, root), tables.sessions(spark, root), tables.user_regions(spark, root))
+
+
 def mentors_per_domain_job(spark: SparkSession, root: str) -> DataFrame:
     return mentors_per_domain(tables.sessions(spark, root), tables.subject_areas(spark, root))
 

@@ -22,6 +22,7 @@ CASES = [
     ("peak_weekday", a.peak_weekday_job, a.PEAK_WEEKDAY_SQL, False),
     ("weekday_hour_load", a.weekday_hour_load_job, a.WEEKDAY_HOUR_LOAD_SQL, True),
     ("top_regions", a.top_regions_job, a.TOP_REGIONS_SQL, True),
+    ("region_activity", a.region_activity_job, a.REGION_ACTIVITY_SQL, True),
     ("mentors_per_domain", a.mentors_per_domain_job, a.MENTORS_PER_DOMAIN_SQL, True),
     ("domain_breadth", a.domain_breadth_job, a.DOMAIN_BREADTH_SQL, True),
     ("domain_breadth_canceled", a.domain_breadth_canceled_job, a.DOMAIN_BREADTH_CANCELED_SQL, True),

@@ -298,3 +298,16 @@ def test_mentor_area_consistency_ties_nulls_and_unknown_ids(spark):
     assert got == {1: (5, "QA", 5, 2, 2, 1, 2, 0.4),
                    2: (None, None, 1, 0, 0, 1, 0, 0.0),
                    3: (99, None, 1, 1, 0, 0, 1, 1.0)}
+
+
+def test_region_activity_counts_roles_and_known_regions(spark):
+    users = spark.createDataFrame([(1, "mentee", 10), (2, "mentee", 10), (3, "mentor", 10), (4, "admin", 10),
+                                   (5, "mentee", None), (6, "mentee", 99)],
+                                  "user_id bigint, role string, region_id bigint")
+    regions = spark.createDataFrame([(10, "North"), (11, "South")], "id bigint, name string")
+    rows = [(1, ts("2022-01-01 10:00:00"), 3, 1, "finished", 1),
+            (1, ts("2022-01-01 10:00:00"), 3, 1, "finished", 1),   # repeated row counts twice
+            (2, None, 3, 5, "canceled", 1),
+            (3, ts("2022-01-03 10:00:00"), 1, 6, "finished", 1)]     # user 1 as mentor: not their role
+    got = [tuple(r) for r in a.region_activity(users, sessions(spark, rows), regions).collect()]
+    assert got == [(10, "North", 4, 1, 1, 5, 2.5)]
