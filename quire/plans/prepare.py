@@ -9,7 +9,6 @@ It has no shuffle, so it scales linearly and also runs unchanged on a stream
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
