@@ -72,6 +72,38 @@ def month_of_number(n) -> Column:
     return F.make_date(F.floor((n - 1) / 12).cast("int"), (F.pmod(n - 1, F.lit(12)) + 1).cast("int"), F.lit(1))
 
 
+def local_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without time zone, read from its own fields.
+
+    Only the date and the wall-clock fields are used, so the result does not
+    depend on the session time zone or its daylight-saving rules.
+    """
+    ts = _col(ts)
+    day = F.unix_date(F.to_date(ts)).cast("long")
+    clock = F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+    seconds = (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    return day * 86_400_000_000 + clock + seconds
+
+
+# Offset that maps every bigint id onto 0 .. 2^64 - 1, and the factor that keeps
+# it below the time part of an ordering key.
+_ID_OFFSET = 2 ** 63
+_ID_SPAN = 10 ** 20
+
+
+def time_then_id_key(ts, id_col) -> Column:
+    """One decimal(38,0) that orders like (timestamp, id), for min/max in a hash aggregate.
+
+    A (timestamp, id) struct would force Spark's sort-based aggregate, because
+    a struct cannot sit in the hash aggregate's buffer; a decimal can.  The key
+    is local_micros(ts) * 10^20 + (id + 2^63), exact for every bigint id and
+    every timestamp of years 1-9999.
+    """
+    micros = local_micros(ts).cast("decimal(38,0)")
+    shifted = _col(id_col).cast("decimal(38,0)") + F.lit(str(_ID_OFFSET)).cast("decimal(38,0)")
+    return micros * F.lit(str(_ID_SPAN)).cast("decimal(38,0)") + shifted
+
+
 def month_offset_micros(ts) -> Column:
     """Microseconds elapsed since the start of the timestamp's own month."""
     ts = _col(ts)

@@ -158,8 +158,8 @@ def mentee_first_domain_switch(sessions: DataFrame, areas: DataFrame, skip_place
     come from ``areas`` (null for an unknown id).
 
     Each (mentee, area) pair is first reduced to its earliest (time,
-    session_id) by an aggregate with partial results, so a mentee's rows
-    never meet in one place; the per-mentee step then sorts one entry per area
+    session_id) by a hash aggregate with partial results over one fixed-width
+    key that orders like the pair, so a mentee's rows never meet in one place; the per-mentee step then sorts one entry per area
     the mentee used, a set bounded by the area dimension.  The next area is
     the second entry: the area whose first use comes earliest after the
     first area's.
@@ -169,7 +169,7 @@ def mentee_first_domain_switch(sessions: DataFrame, areas: DataFrame, skip_place
     if skip_placeholder:
         rows = rows.where(F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
     first_use = (rows.groupBy("mentee_id", "mentor_domain_id")
-                 .agg(F.min(F.struct(TS, "session_id")).alias("first")))
+                 .agg(F.min(cal.time_then_id_key(TS, "session_id")).alias("first")))
     ordered = (first_use.groupBy("mentee_id")
                .agg(F.array_sort(F.collect_list(F.struct("first", "mentor_domain_id"))).alias("uses")))
     pairs = ordered.select(F.col("uses")[0]["mentor_domain_id"].alias("first_domain_id"),

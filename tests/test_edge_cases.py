@@ -311,3 +311,28 @@ def test_region_activity_counts_roles_and_known_regions(spark):
             (3, ts("2022-01-03 10:00:00"), 1, 6, "finished", 1)]     # user 1 as mentor: not their role
     got = [tuple(r) for r in a.region_activity(users, sessions(spark, rows), regions).collect()]
     assert got == [(10, "North", 4, 1, 1, 5, 2.5)]
+
+
+def test_time_then_id_key_orders_like_the_pair_in_any_time_zone(spark):
+    import random
+
+    from quire.functions.calendar import local_micros, time_then_id_key
+
+    rng = random.Random(5)
+    base = dt.datetime(1970, 1, 1)
+    times = [dt.datetime(1969, 12, 31, 23, 59, 59, 999999), dt.datetime(1, 1, 1), dt.datetime(9999, 12, 31, 23, 59, 59),
+             dt.datetime(2021, 3, 14, 2, 30), dt.datetime(2021, 3, 14, 3, 30)]     # a US daylight-saving gap
+    times += [base + dt.timedelta(microseconds=rng.randint(-10**15, 10**15)) for _ in range(200)]
+    ids = [-(2 ** 63), 2 ** 63 - 1, 0, -1] + [rng.randint(-(2 ** 63), 2 ** 63 - 1) for _ in range(200)]
+    rows = [(rng.choice(times), rng.choice(ids)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "t timestamp_ntz, i bigint")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = df.select("t", "i", local_micros("t").alias("m"), time_then_id_key("t", "i").alias("k")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    for r in got:
+        assert r.m == (r.t - base) // dt.timedelta(microseconds=1)
+    by_key = [(r.t, r.i) for r in sorted(got, key=lambda r: r.k)]
+    assert by_key == sorted((r.t, r.i) for r in got)
