@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.texts import slices
+from quire.llm.texts import byte_letters, slices
 from quire.sources.tables import scan_table
 
 BATCH_BYTES = 16 << 20
@@ -127,7 +127,7 @@ class PairEncoding:
         pairs = [rule if isinstance(rule, list) else rule.split(" ") for rule in stated["model"]["merges"]]
         self.merger = PairMerger([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs],
                                  max([*vocabulary.values(), *specials.values()]) + 1)
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([vocabulary[letter] for letter in letters])
         self.final = np.array([vocabulary[letter + suffix] for letter in letters])
         self.token = {number: f" {text}" for text, number in (vocabulary | specials).items()}
@@ -164,17 +164,6 @@ class PairEncoding:
         return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
-def _byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies.
-
-    Printable Latin-1 characters stand for themselves; the other bytes take the
-    characters from U+0100 on, in order.
-    """
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in plain else next(spare)) for byte in range(256)]
-
-
 _encodings: dict[str, PairEncoding] = {}
 
 

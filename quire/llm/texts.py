@@ -26,8 +26,8 @@ _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-           limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``limit`` text bytes, or one text."""
+           limit: int = SLICE_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds at most ``rows`` texts and ``limit`` text bytes, or one text."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(lengths, dtype=np.int64)
@@ -35,6 +35,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         while low < batch.num_rows:
             before = total[low - 1] if low else 0
             high = max(low + 1, int(np.searchsorted(total, before + limit, side="right")))
+            high = min(high, low + rows)
             yield batch.slice(low, high - low)
             low = high
 
@@ -74,6 +75,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies.
+
+    Printable Latin-1 characters stand for themselves; the other bytes take the
+    characters from U+0100 on, in order.
+    """
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    spare = iter(range(0x100, 0x200))
+    return [chr(byte if byte in plain else next(spare)) for byte in range(256)]
+
+
 class SubstringHashes:
     """64-bit hashes of any substrings of a byte array, from prefix sums.
 
