@@ -168,3 +168,14 @@ def mixed_words_job(spark: SparkSession, root: str) -> DataFrame:
     docs = scan_table(spark, root, "documents", ["doc_id", "text", "source"])
     return mixed_copies(docs).select("doc_id", "size", "source_size", "target",
                                      (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Rows that share a key are taken equally often.
+    """
+    copies = (mixed_copies(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
+              .select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1).cast("long"), "copies").alias("copy_numbers")))
+    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    return taken.withColumn("copy_numbers", F.explode("copy_numbers")).select(*docs.columns)
