@@ -15,19 +15,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _rounded_units(num: Column, den: Column, digits: int) -> Column:
+    """``num / den`` in units of ``10 ** -digits``, by whole-number division throughout."""
+    doubled = F.abs(num) * (2 * 10 ** digits) + den
+    magnitude = F.call_function("div", doubled, F.nullif(den * 2, F.lit(0)))
+    return F.when(den > 0, F.when(num < 0, -magnitude).otherwise(magnitude))
+
+
 def round_ratio(num, den, digits: int) -> Column:
     """``num / den`` rounded to ``digits`` decimals, half away from zero.
 
     Both inputs are integer columns; ``den`` must be positive.  The result is a
     double, or null when ``den`` is null or zero.
     """
-    num = _col(num).cast("long")
-    den = _col(den).cast("long")
-    scale = 10 ** digits
-    mag = F.try_divide((F.abs(num) * (2 * scale) + den).cast("decimal(38,0)"), den * 2)
-    rounded = F.floor(mag).cast("long")
-    signed = F.when(num < 0, -rounded).otherwise(rounded)
-    return F.when(den > 0, signed.cast("double") / F.lit(float(scale)))
+    units = _rounded_units(_col(num).cast("long"), _col(den).cast("long"), digits)
+    return units.cast("double") / F.lit(float(10 ** digits))
 
 
 def scaled_ratio(num, den, digits: int, factor: int) -> Column:
@@ -37,14 +39,5 @@ def scaled_ratio(num, den, digits: int, factor: int) -> Column:
     number; computing it in integers keeps it exactly so (22.0, not
     22.000000000000004).
     """
-    num = _col(num).cast("long")
-    den = _col(den).cast("long")
-    scale = 10 ** digits
-    rounded = F.floor(F.try_divide((F.abs(num) * (2 * scale) + den).cast("decimal(38,0)"), den * 2)).cast("long")
-    signed = F.when(num < 0, -rounded).otherwise(rounded)
-    return F.when(den > 0, signed.cast("double") * F.lit(float(factor)) / F.lit(float(scale)))
-
-
-def round_half_away(c, digits: int) -> Column:
-    """Round a double to ``digits`` decimals, ties away from zero on its shortest decimal form."""
-    return F.round(_col(c), digits)
+    units = _rounded_units(_col(num).cast("long"), _col(den).cast("long"), digits)
+    return units.cast("double") * F.lit(float(factor)) / F.lit(float(10 ** digits))
