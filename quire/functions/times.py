@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from quire.functions.binding import bind
 
-ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,3})?$"
-MDY_FORM = r"^([0-9]{1,2}) ([0-9]{1,2}) ([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]{1,3})?\z"
+MDY_FORM = r"^([0-9]{1,2}) ([0-9]{1,2}) ([0-9]{4}) ([0-9]{1,2}):([0-9]{2}):([0-5][0-9])\z"
 
 
 def _col(c) -> Column:
