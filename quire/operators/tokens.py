@@ -37,6 +37,8 @@ def approx_distinct_tokens(df: DataFrame, column: str, lg_config_k: int = 14, **
 
     The sketch keeps exact coupons while the count is small, so small counts
     come out exact; sketches merge across tasks, so nothing is shuffled per token.
+    Sketches skip empty text, which is a token here, so each token enters with a
+    character in front.
     """
     tokens = explode_tokens(df, column, **kwargs)
-    return tokens.agg(F.hll_sketch_estimate(F.hll_sketch_agg("token", lg_config_k)).alias("n"))
+    return tokens.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "token"), lg_config_k)).alias("n"))
