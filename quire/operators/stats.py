@@ -111,8 +111,9 @@ def describe_extended(df: DataFrame, by: str, value: str) -> DataFrame:
         (F.percentile(F.abs(x - F.col("med")), 0.5, f) * MAD_CONSTANT).alias("mad"))
     n, m2 = F.col("n"), F.col("m2")
     sd = _sd(n, m2)
-    skew = F.when(m2 > 0, F.col("m3") / F.pow(m2, 1.5) * F.pow((n - 1) / n, 1.5))
-    kurt = F.when(m2 > 0, F.col("m4") / F.pow(m2, 2) * F.pow(1 - 1 / n, 2) - 3)
+    varied = F.col("min") < F.col("max")  # m2 of equal values can be a rounding error above 0
+    skew = F.when(varied, F.col("m3") / F.pow(m2, 1.5) * F.pow((n - 1) / n, 1.5))
+    kurt = F.when(varied, F.col("m4") / F.pow(m2, 2) * F.pow(1 - 1 / n, 2) - 3)
     return (per.select(by, "n", "mean", sd.alias("sd"), "median", "trimmed", "mad", "min", "max",
                        (F.col("max") - F.col("min")).alias("range"), skew.alias("skew"),
                        kurt.alias("kurtosis"), (sd / F.sqrt(n)).alias("se"))
@@ -133,7 +134,8 @@ def histogram(df: DataFrame, by: str, value: str, bins: int = 25) -> DataFrame:
     values into one task.
     """
     freq = frequencies(df, by, value)
-    ranges = freq.groupBy(by).agg(F.min(value).alias("lo0"), F.max(value).alias("hi0"))
+    counted = F.when(F.col("f") > 0, F.col(value))  # reads f too, so both uses share one frequency table
+    ranges = freq.groupBy(by).agg(F.min(counted).alias("lo0"), F.max(counted).alias("hi0"))
     freq = freq.join(ranges, on=by, how="inner")
     w = (F.col("hi0") - F.col("lo0")) / F.lit(float(bins))
     x, lo0 = F.col(value), F.col("lo0")
