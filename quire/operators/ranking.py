@@ -22,9 +22,20 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
-    """Number every row of an already small, aggregated table under ``order``."""
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+def rank_by_count(df: DataFrame, count: str, tie: str, rank_col: str) -> DataFrame:
+    """Number all rows by descending ``count``, then ascending ``tie``.
+
+    A row's number is that of the rows with a larger count, plus its place among
+    equal counts.  Only one row for each distinct count goes through a single
+    task, and N counts in all have at most about the square root of 2 N distinct
+    values.
+    """
+    before = Window.orderBy(F.desc("_count")).rowsBetween(Window.unboundedPreceding, -1)
+    larger = (df.groupBy(F.col(count).alias("_count")).agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_count", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_larger")))
+    place = F.row_number().over(Window.partitionBy(count).orderBy(tie))
+    return (df.join(larger, df[count] == larger["_count"])
+            .select(*[df[c] for c in df.columns], (F.col("_larger") + place).cast("int").alias(rank_col)))
 
 
 def best_per_group(df: DataFrame, keys: Sequence[str], score: Column, tie: Column,

@@ -19,7 +19,7 @@ from quire.functions.times import parse_submission_time
 from quire.operators import profile as prof
 from quire.operators import ratings as rate
 from quire.operators import tokens as tok
-from quire.operators.ranking import rank_all, top_k
+from quire.operators.ranking import rank_by_count, top_k
 from quire.plans import sqltext as q
 from quire.sources import tables
 
@@ -37,8 +37,8 @@ RATED_ITEMS = ["visuals", "animations", "sound", "music", "controls", "combat_sy
 SCALE_MAX = 5
 
 # The same two submission-time forms, restated for DuckDB.
-ISO_FORM_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$'"
-MDY_FORM_SQL = r"'^[0-9]{1,2} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$'"
+ISO_FORM_SQL = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,3})?$'"
+MDY_FORM_SQL = r"'^[0-9]{1,2} [0-9]{1,2} [0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-5][0-9]$'"
 PARSED_AT_SQL = (f"(CASE WHEN regexp_matches(submitted_at, {ISO_FORM_SQL}) THEN try_cast(submitted_at AS TIMESTAMP) "
                  f"WHEN regexp_matches(submitted_at, {MDY_FORM_SQL}) THEN try_strptime(submitted_at, '%m %d %Y %H:%M:%S') END)")
 
@@ -248,11 +248,10 @@ GENRE_ABOVE_THRESHOLD_SQL = f"SELECT token, n FROM ({GENRE_MENTIONS_CANONICAL_SQ
 def genre_ranking(df: DataFrame, above: int = 200) -> DataFrame:
     """Frequent genres numbered by mention count, for a ranked bar list.
 
-    The numbering window runs over tokens above the threshold only, whose
-    number is at most the total mentions divided by the threshold.
+    Free text makes the list of tokens grow with the answers, so no task numbers
+    them all.
     """
-    frequent = genre_above_threshold(df, above)
-    return rank_all(frequent, [F.desc("n"), F.asc("token")], "position")
+    return rank_by_count(genre_above_threshold(df, above), "n", "token", "position")
 
 
 GENRE_RANKING_SQL = f"""
@@ -428,7 +427,8 @@ RATING_MEANS_SKIP_FIRST_SQL = "\nUNION ALL\n".join(
 
 # ---------------------------------------------------------------- jobs
 
-def _job(fn):
+def over_responses(fn):
+    """A runner of ``fn`` over the survey table of a folder."""
     def run(spark: SparkSession, root: str) -> DataFrame:
         return fn(tables.responses(spark, root))
     run.__name__ = f"{fn.__name__}_job"
@@ -436,36 +436,36 @@ def _job(fn):
     return run
 
 
-table_shape_job = _job(table_shape)
-null_profile_job = _job(null_profile)
-schema_profile_job = _job(schema_profile)
-answer_cardinality_job = _job(answer_cardinality)
-distinct_ages_job = _job(distinct_ages)
-preview_edges_job = _job(preview_edges)
-drop_empty_columns_job = _job(drop_empty_columns)
-parse_submission_times_job = _job(parse_submission_times)
-collection_span_job = _job(collection_span)
-daily_responses_job = _job(daily_responses)
-peak_days_job = _job(peak_days)
-age_filter_impact_job = _job(age_filter_impact)
-age_distribution_clean_job = _job(age_distribution_clean)
-genre_mentions_job = _job(genre_mentions)
-genre_mentions_canonical_job = _job(genre_mentions_canonical)
-genre_top7_job = _job(genre_top)
-genre_above_threshold_job = _job(genre_above_threshold)
-genre_ranking_job = _job(genre_ranking)
-games_played_mentions_job = _job(games_played_mentions)
-games_played_mentions_raw_job = _job(games_played_mentions_raw)
-games_top10_job = _job(games_top)
-token_cardinality_approx_job = _job(token_cardinality_approx)
-platform_report_job = _job(platform_report)
-next_game_counts_job = _job(next_game_counts)
-question_report_job = _job(question_report)
-teaser_no_share_job = _job(teaser_no_share)
-rating_matrix_visual_job = _job(rating_matrix_visual)
-rating_matrix_audio_job = _job(rating_matrix_audio)
-rating_matrix_interface_job = _job(rating_matrix_interface)
-rating_frequency_join_job = _job(rating_frequency_join)
-out_of_scale_rows_job = _job(out_of_scale_rows)
-rating_means_job = _job(rating_means)
-rating_means_skip_first_job = _job(rating_means_skip_first)
+table_shape_job = over_responses(table_shape)
+null_profile_job = over_responses(null_profile)
+schema_profile_job = over_responses(schema_profile)
+answer_cardinality_job = over_responses(answer_cardinality)
+distinct_ages_job = over_responses(distinct_ages)
+preview_edges_job = over_responses(preview_edges)
+drop_empty_columns_job = over_responses(drop_empty_columns)
+parse_submission_times_job = over_responses(parse_submission_times)
+collection_span_job = over_responses(collection_span)
+daily_responses_job = over_responses(daily_responses)
+peak_days_job = over_responses(peak_days)
+age_filter_impact_job = over_responses(age_filter_impact)
+age_distribution_clean_job = over_responses(age_distribution_clean)
+genre_mentions_job = over_responses(genre_mentions)
+genre_mentions_canonical_job = over_responses(genre_mentions_canonical)
+genre_top7_job = over_responses(genre_top)
+genre_above_threshold_job = over_responses(genre_above_threshold)
+genre_ranking_job = over_responses(genre_ranking)
+games_played_mentions_job = over_responses(games_played_mentions)
+games_played_mentions_raw_job = over_responses(games_played_mentions_raw)
+games_top10_job = over_responses(games_top)
+token_cardinality_approx_job = over_responses(token_cardinality_approx)
+platform_report_job = over_responses(platform_report)
+next_game_counts_job = over_responses(next_game_counts)
+question_report_job = over_responses(question_report)
+teaser_no_share_job = over_responses(teaser_no_share)
+rating_matrix_visual_job = over_responses(rating_matrix_visual)
+rating_matrix_audio_job = over_responses(rating_matrix_audio)
+rating_matrix_interface_job = over_responses(rating_matrix_interface)
+rating_frequency_join_job = over_responses(rating_frequency_join)
+out_of_scale_rows_job = over_responses(out_of_scale_rows)
+rating_means_job = over_responses(rating_means)
+rating_means_skip_first_job = over_responses(rating_means_skip_first)
