@@ -4,9 +4,9 @@ Spark's CSV writer can quote every field or only the fields that need it, and
 with ``quoteAll`` it also quotes the missing-value marker.  This dialect
 quotes text only (inner quotes doubled) and writes a bare ``NA`` for null in
 any column.  Each row is therefore rendered to one line with column
-expressions (JVM-side), and a pass-through ``mapInPandas`` step puts the header
-line in front of each partition's lines before the text writer lands them, so
-every part file is a complete CSV file.  Every task writes its own part file.
+expressions, and the first row of each partition also gets the header line in
+front, so every part file is a complete CSV file.  The row number within the
+partition is the low 33 bits of Spark's increasing id.
 
 Reading uses the CSV reader with a declared schema and ``multiLine`` (quoted
 cells may hold line breaks).  A multi-line file cannot be split, so
@@ -37,22 +37,15 @@ def csv_lines(df: DataFrame) -> DataFrame:
     return df.select(F.concat_ws(",", *[_field(f) for f in df.schema.fields]).alias("value"))
 
 
-def _prepend(header: str):
-    def run(batches):
-        import pandas as pd
-
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-    return run
-
-
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
     """Write ``df`` in the quoted dialect; ``single_file`` only for small outputs such as samples."""
     lines = csv_lines(df)
     if single_file:
         lines = lines.coalesce(1)
-    header = ",".join(df.columns)
-    lines.mapInPandas(_prepend(header), "value string").write.mode(mode).text(path)
+    header = ",".join('"' + name.replace('"', '""') + '"' for name in df.columns)
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    (lines.select(F.when(first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value")).alias("value"))
+     .write.mode(mode).text(path))
 
 
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
