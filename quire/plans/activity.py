@@ -591,17 +591,15 @@ def domain_breadth(sessions: DataFrame, status: str | None = None) -> DataFrame:
     """How many mentees used 1, 2, ... distinct subject areas.
 
     ``n_sessions`` keeps its historical name but counts mentees.  With
-    ``status`` only sessions of that exact status are considered.  Each
-    mentee's areas are gathered as a set, merged map-side before the one
-    shuffle by mentee; a set holds at most one entry per subject-area id, a
-    small dimension, where a distinct count would shuffle (mentee, area)
-    pairs twice.
+    ``status`` only sessions of that exact status are considered.  A hash
+    aggregate reduces the log to distinct (mentee, area) pairs, which are then
+    counted for each mentee.
     """
     rows = sessions.where(F.col("mentee_id").isNotNull())
     if status is not None:
         rows = rows.where(_status_is(status))
-    areas = F.collect_set("mentor_domain_id")
-    per_mentee = rows.groupBy("mentee_id").agg(F.size(areas).cast("long").alias("n_domains"))
+    per_mentee = (rows.select("mentee_id", "mentor_domain_id").distinct()
+                  .groupBy("mentee_id").agg(F.count("mentor_domain_id").alias("n_domains")))
     return (per_mentee.groupBy("n_domains").agg(F.count(F.lit(1)).alias("n_sessions"))
             .orderBy("n_domains"))
 

@@ -49,7 +49,7 @@ def mentee_retention(sessions: DataFrame, skip_placeholder: bool = True) -> Data
     rows = sessions.where(F.col(TS).isNotNull() & F.col("mentee_id").isNotNull())
     if skip_placeholder:
         rows = rows.where(F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
-    per_mentee = rows.groupBy("mentee_id").agg(F.collect_set(cal.month_number(TS)).alias("months"))
+    per_mentee = _month_sets(rows, "mentee_id")
     pairs = per_mentee.select(F.array_min("months").alias("cohort_no"), F.explode("months").alias("month_no"))
     counts = (pairs.groupBy("cohort_no", (F.col("month_no") - F.col("cohort_no")).cast("int").alias("months_since"))
               .agg(F.count(F.lit(1)).alias("n_mentees"))
@@ -87,7 +87,13 @@ def _active_months(sessions: DataFrame, key: str, skip_placeholder: bool) -> Dat
     rows = sessions.where(F.col(TS).isNotNull() & F.col(key).isNotNull())
     if skip_placeholder:
         rows = rows.where(F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
-    return rows.groupBy(key).agg(F.collect_set(cal.month_number(TS)).alias("months"))
+    return _month_sets(rows, key)
+
+
+def _month_sets(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's months, reduced to distinct pairs by a hash aggregate before they are collected."""
+    pairs = rows.select(key, cal.month_number(TS).alias("month")).distinct()
+    return pairs.groupBy(key).agg(F.collect_list("month").alias("months"))
 
 
 def mentor_churn(sessions: DataFrame, skip_placeholder: bool = True) -> DataFrame:
