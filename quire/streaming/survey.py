@@ -10,9 +10,9 @@ left off:
 * ``start_daily_counts`` and ``start_genre_counts`` keep running counts in
   the state store.  No watermark is set, because a late answer must still be
   counted in its own day; the state holds one row per day or per token, so it
-  stays small.  Each batch writes the full, updated table as a snapshot
-  partition named by its batch id; a replayed batch overwrites its own
-  partition, and readers take the newest snapshot.
+  stays small.  Each batch writes the full, updated table as a snapshot into one
+  of a few slots, taken in turn, so it replaces the oldest snapshot; a replayed
+  batch writes its own slot again, and readers take the newest snapshot.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from quire.plans.prepare import prepare_responses
 from quire.sources.tables import RESPONSES_SCHEMA
 
 SNAPSHOT_COLUMN = "batch_id"
+SLOT_COLUMN = "slot"
+KEPT_SNAPSHOTS = 3
 
 
 def response_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -51,9 +53,9 @@ def start_prepare(stream: DataFrame, out_path: str, checkpoint: str, available_n
 
 def _snapshot_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(SNAPSHOT_COLUMN, F.lit(batch_id).cast("long"))
+        (batch.withColumns({SNAPSHOT_COLUMN: F.lit(batch_id).cast("long"), SLOT_COLUMN: F.lit(batch_id % KEPT_SNAPSHOTS)})
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(SNAPSHOT_COLUMN).parquet(out_path))
+         .partitionBy(SLOT_COLUMN).parquet(out_path))
     return write
 
 
@@ -88,4 +90,4 @@ def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     """The newest committed snapshot of a running count table."""
     snaps = spark.read.parquet(out_path)
     newest = snaps.select(F.max(SNAPSHOT_COLUMN)).scalar()
-    return snaps.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN)
+    return snaps.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN, SLOT_COLUMN)
