@@ -29,11 +29,6 @@ def yy_mm(day) -> Column:
     return F.date_format(_col(day), "yy-MM")
 
 
-def day_key(ts) -> Column:
-    """Two-digit year, month and day label."""
-    return F.date_format(_col(ts), "yy-MM-dd")
-
-
 def weekday_index(ts) -> Column:
     """ISO weekday number: Monday 1 ... Sunday 7."""
     return ((F.dayofweek(_col(ts)) + 5) % 7 + 1).cast("int")
@@ -43,12 +38,6 @@ def weekday_index(ts) -> Column:
 WEEKDAY_NAMES = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 
 
-def weekday_name(ts, pad: bool = False) -> Column:
-    """Lower-case English weekday name; ``pad`` right-pads it to nine characters."""
-    name = F.lower(F.date_format(_col(ts), "EEEE"))
-    return F.rpad(name, 9, " ") if pad else name
-
-
 def weekday_name_of_index(idx) -> Column:
     """Weekday name for an ISO weekday number."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])

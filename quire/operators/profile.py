@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quire.operators.ranking import top_k
 
@@ -123,34 +122,6 @@ def sanitize_headers(df: DataFrame, repl: str = "_") -> DataFrame:
     return df.toDF(*names)
 
 
-def rename_positional(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Assign ``names`` to the columns by position."""
-    if len(names) != len(df.columns):
-        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
-    return df.toDF(*names)
-
-
-def exclude_values(df: DataFrame, column: str, values: Sequence[str], drop_null: bool = True) -> DataFrame:
-    """Rows whose value is not in ``values``; nulls are dropped unless ``drop_null`` is False."""
-    keep = ~_q(column).isin(*values)
-    if drop_null:
-        return df.where(_q(column).isNotNull() & keep)
-    return df.where(_q(column).isNull() | keep)
-
-
-def incomplete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows with at least one missing value among ``columns`` (all columns by default)."""
-    cond = F.lit(False)
-    for c in columns or df.columns:
-        cond = cond | _q(c).isNull()
-    return df.where(cond)
-
-
-def complete_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no missing value among ``columns`` (all columns by default)."""
-    return df.dropna(how="any", subset=list(columns) if columns else None)
-
-
 def filter_impact(df: DataFrame, removed, digits: int = 2) -> DataFrame:
     """What a filter would remove: count, total and percentage, from one aggregate."""
     from quire.functions.numeric import round_ratio
@@ -158,8 +129,3 @@ def filter_impact(df: DataFrame, removed, digits: int = 2) -> DataFrame:
     counts = df.agg(F.count_if(removed).alias("n_removed"), F.count(F.lit(1)).alias("n_total"))
     return counts.select("n_removed", "n_total",
                          round_ratio(F.col("n_removed") * 100, "n_total", digits).alias("pct_removed"))
-
-
-def stringify_schema(schema: T.StructType) -> list[tuple[str, str]]:
-    """(name, SQL type) pairs of a schema."""
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
