@@ -4,7 +4,7 @@ import pytest
 
 from quire.session import build_session
 
-TABLES = ["mentor_sessions", "platform_users", "subject_areas", "user_regions", "survey_responses"]
+TABLES = ["mentor_sessions", "booking_changes", "platform_users", "subject_areas", "user_regions", "survey_responses"]
 
 
 def data_root(scale: str = "sf0.01") -> str:
