@@ -9,7 +9,7 @@ It has no shuffle, so it scales linearly and also runs unchanged on a stream
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from quire.functions.text import STRATEGY_SPELLING_RULES, ordered_replace
 from quire.functions.times import parse_submission_time
 from quire.operators.profile import head_rows
 from quire.session import fresh_path
-from quire.sources import csv, tables
+from quire.sources import csv, tables, workbooks
 
 # Columns the prepared table leaves out: the export's empty trailing column
 # and the name of the file a row came from.
@@ -83,6 +83,18 @@ def survey_prepare_job(spark: SparkSession, root: str) -> DataFrame:
     return survey_prepare(spark, tables.responses(spark, root), fresh_path(spark, "survey_prepared"))
 
 
+def survey_from_workbooks(spark: SparkSession, folder: str, questions: Mapping[str, str], out_path: str) -> DataFrame:
+    """Prepare a folder of spreadsheet exports; ``questions`` maps question texts to column names.
+
+    An answer is known by its workbook and its row there, the header being row 1.
+    """
+    raw = workbooks.type_columns(workbooks.ingest_workbooks(spark, folder, questions), tables.RESPONSES_SCHEMA)
+    prepared = prepare_responses(raw, drop=["unnamed_24"])
+    answers = [c for c in prepared.columns if c not in ("source_file", "row_id")]
+    write_prepared(prepared.select("source_file", F.col("row_id").alias("sheet_row"), *answers), out_path)
+    return spark.read.parquet(out_path)
+
+
 def survey_sample_export(spark: SparkSession, raw: DataFrame, out_path: str, n: int = 6) -> DataFrame:
     """Save the ``n`` first rows in file order as one quoted CSV file; return them read back."""
     csv.write_quoted_csv(head_rows(raw, n), out_path, single_file=True)

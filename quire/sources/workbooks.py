@@ -3,18 +3,22 @@
 A workbook is a zip archive and cannot be split, so each file is one unit of
 work: ``binaryFile`` lists and reads the files, and ``mapInPandas`` decodes
 each one on an executor with the standard library (``zipfile`` and
-``xml.etree``), reading cell values only.  Every sheet row becomes one output
-row with its file name and sheet row number; cells stay text, and typing is
-done afterwards with Spark casts.  Parallelism is the number of files.
+``xml.etree``), reading cell values only.  Rows are decoded one by one and
+handed on in chunks, so a task holds one compressed file and its shared strings.
+Every sheet row becomes one output row with its file name and row number; an
+export that is longer than a sheet goes on in the next sheet, and its numbering
+with it.  Cells stay text, date cells in the form of submission times, and
+typing is done afterwards with Spark casts.  Parallelism is the number of files.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import os
 import re
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,9 @@ from pyspark.sql import types as T
 SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+CHUNK_ROWS = 10_000
+# Numbers of the built-in formats that show a date or time.
+DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
 
 def _column_index(ref: str) -> int:
@@ -35,83 +42,118 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{SHEET_NS}t"))
+    """A cell's text; characters that XML cannot hold are written as ``_xHHHH_``."""
+    text = "".join(t.text or "" for t in node.iter(f"{SHEET_NS}t"))
+    return re.sub("_x([0-9A-Fa-f]{4})_", lambda code: chr(int(code[1], 16)), text)
 
 
-def _first_sheet_path(book: zipfile.ZipFile) -> str:
-    workbook = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    first = workbook.find(f"{SHEET_NS}sheets/{SHEET_NS}sheet")
-    rel_id = first.get(f"{REL_NS}id")
-    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    for rel in rels.iter(f"{PKG_REL_NS}Relationship"):
-        if rel.get("Id") == rel_id:
-            target = rel.get("Target").lstrip("/")
-            return target if target.startswith("xl/") else f"xl/{target}"
-    raise ValueError("workbook has no first sheet")
+def _part(book: zipfile.ZipFile, name: str):
+    return ElementTree.fromstring(book.read(name)) if name in book.namelist() else None
+
+
+def _sheet_paths(book: zipfile.ZipFile) -> list[str]:
+    """The archive's sheets in workbook order."""
+    targets = {rel.get("Id"): rel.get("Target").lstrip("/")
+               for rel in _part(book, "xl/_rels/workbook.xml.rels").iter(f"{PKG_REL_NS}Relationship")}
+    paths = [targets[sheet.get(f"{REL_NS}id")] for sheet in _part(book, "xl/workbook.xml").iter(f"{SHEET_NS}sheet")]
+    return [path if path.startswith("xl/") else f"xl/{path}" for path in paths]
+
+
+def _date_styles(book: zipfile.ZipFile) -> set[str]:
+    """The style numbers whose cells show a date."""
+    styles = _part(book, "xl/styles.xml")
+    if styles is None:
+        return set()
+    shown = {int(form.get("numFmtId")) for form in styles.iter(f"{SHEET_NS}numFmt")
+             if re.search("[ymdhs]", re.sub(r'"[^"]*"|\\.|\[[^]]*]', "", form.get("formatCode").lower()))}
+    cells = styles.find(f"{SHEET_NS}cellXfs")
+    return {str(k) for k, style in enumerate(cells if cells is not None else [])
+            if int(style.get("numFmtId", 0)) in DATE_FORMATS | shown}
+
+
+def _date_text(serial: str, first_day: dt.datetime) -> str:
+    """A date cell's day number as ``yyyy-MM-dd HH:mm:ss.SSS``."""
+    moment = first_day + dt.timedelta(milliseconds=round(float(serial) * 86_400_000))
+    return moment.isoformat(" ", "milliseconds")
 
 
 def read_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """(sheet row number, {column index: cell text}) for each row of the first sheet."""
+    """(row number, {column index: cell text}) for each row of a workbook's sheets.
+
+    The first sheet keeps its own row numbers.  Later sheets repeat the header,
+    which is left out, and their rows are numbered on from the sheet before.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in book.namelist():
-            root = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in root.iter(f"{SHEET_NS}si")]
-        with book.open(_first_sheet_path(book)) as sheet:
-            for _, row in ElementTree.iterparse(sheet):
-                if row.tag != f"{SHEET_NS}row":
-                    continue
-                cells: dict[int, str] = {}
-                for pos, cell in enumerate(row.iter(f"{SHEET_NS}c")):
-                    ref = cell.get("r")
-                    col = _column_index(ref) if ref else pos
-                    kind = cell.get("t")
-                    if kind == "inlineStr":
-                        value = _text_of(cell)
-                    else:
-                        v = cell.find(f"{SHEET_NS}v")
-                        if v is None or v.text is None:
-                            continue
-                        value = shared[int(v.text)] if kind == "s" else v.text
-                    cells[col] = value
-                yield int(row.get("r")), cells
-                row.clear()
-
-
-def _decoder(columns: Sequence[str]):
+        strings, dates, last = _part(book, "xl/sharedStrings.xml"), _date_styles(book), 0
+        shared = [] if strings is None else [_text_of(si) for si in strings.iter(f"{SHEET_NS}si")]
+        settings = _part(book, "xl/workbook.xml").find(f"{SHEET_NS}workbookPr")
+        late = settings is not None and settings.get("date1904") in ("1", "true")
+        first_day = dt.datetime(1904, 1, 1) if late else dt.datetime(1899, 12, 30)
+
+        def value(cell) -> str | None:
+            kind = cell.get("t")
+            if kind == "inlineStr":
+                return _text_of(cell)
+            stored = cell.findtext(f"{SHEET_NS}v")
+            if stored is None or kind == "s":
+                return None if stored is None else shared[int(stored)]
+            return _date_text(stored, first_day) if cell.get("s") in dates and kind in (None, "n") else stored
+
+        for number, path in enumerate(_sheet_paths(book)):
+            before, at, rows = last - 1 if number else 0, 0, None
+            with book.open(path) as sheet:
+                for event, node in ElementTree.iterparse(sheet, ("start", "end")):
+                    if event == "start" and node.tag == f"{SHEET_NS}sheetData":
+                        rows = node
+                    if event == "start" or node.tag != f"{SHEET_NS}row":
+                        continue
+                    at = int(node.get("r") or at + 1)
+                    cells: dict[int, str] = {}
+                    for cell in node.iter(f"{SHEET_NS}c"):
+                        column = _column_index(cell.get("r")) if cell.get("r") else max(cells, default=-1) + 1
+                        cells[column] = value(cell)
+                    if not number or at > 1:
+                        last = before + at
+                        yield last, {column: text for column, text in cells.items() if text is not None}
+                    rows.remove(node)
+
+
+def _decoder(columns: Mapping[str, str]):
+    names = ["source_file", "row_id", *columns.values()]
+
     def decode(batches):
         import pandas as pd
 
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                header: dict[int, str] | None = None
+                where: dict[str, int] | None = None
                 records = []
                 for number, cells in read_sheet_rows(content):
-                    if header is None:
-                        header = {i: name.strip() for i, name in cells.items()}
-                        where = {name: i for i, name in header.items()}
+                    if where is None:
+                        where = {name.strip(): i for i, name in cells.items()}
                         continue
-                    record = {"source_file": os.path.basename(path), "row_id": number}
-                    for name in columns:
-                        i = where.get(name)
-                        record[name] = cells.get(i) if i is not None else None
-                    records.append(record)
-                yield pd.DataFrame.from_records(records, columns=["source_file", "row_id", *columns])
+                    records.append((os.path.basename(path), number, *(cells.get(where.get(header)) for header in columns)))
+                    if len(records) == CHUNK_ROWS:
+                        yield pd.DataFrame.from_records(records, columns=names)
+                        records = []
+                yield pd.DataFrame.from_records(records, columns=names)
     return decode
 
 
-def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
     """Text cells of every ``.xlsx`` file in ``folder``, matched to ``columns`` by header.
 
-    Output columns: ``source_file``, ``row_id`` (sheet row number, header is
-    row 1) and one text column per requested header; a header absent from a
-    file gives nulls.
+    ``columns`` lists the headers to read, or maps each header to the column name
+    it gets.  Output columns: ``source_file``, ``row_id`` (row number, the header
+    being row 1) and one text column for each of them; a header absent from a file
+    gives nulls.
     """
+    named = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", True).load(folder).select("path", "content"))
     schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_id", T.LongType())]
-                          + [T.StructField(c, T.StringType()) for c in columns])
-    return files.mapInPandas(_decoder(list(columns)), schema)
+                          + [T.StructField(c, T.StringType()) for c in named.values()])
+    return files.mapInPandas(_decoder(named), schema)
 
 
 def type_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
