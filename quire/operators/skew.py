@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Rows above which a key is worth splitting across tasks.
 HOT_KEY_ROWS = 1_000_000
 # Most keys that can ever be reported hot; bounds the broadcast hot list.
-MAX_HOT_KEYS = 10_000
+MAX_HOT_KEYS = 1_000_000
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS,

@@ -290,13 +290,11 @@ def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: i
     bucket and its rows are windowed whole.  A hot mentor (more than
     ``hot_rows`` rows, see ``quire.operators.skew``; the broadcast hot list
     is bounded by ``max_hot_keys``) gets one bucket per ``bucket`` unit of
-    time, so a mentor holding a large share of the log is spread over many
-    tasks, and its identical rows are first collapsed into one row with a
-    count by an aggregate that combines copies on each task: in time order
-    the first copy takes the previous session's time and every further copy
-    the same time, so only the first copy passes through the window and the
-    others are expanded straight from the aggregate (``skew.expand_counts``
-    spreads a huge group of copies over tasks).
+    time, and only the lowest ``session_id`` of each instant goes through the
+    window.  Every other row of that instant, copies included, has its own time
+    as the previous one, so however many rows share an instant, no task gathers
+    them: they are counted by an aggregate and expanded again
+    (``skew.expand_counts`` spreads a huge group over tasks).
 
     The first session of a hot mentor's bucket takes its predecessor from the
     latest time of the mentor's previous non-empty bucket, found by a window
@@ -314,19 +312,24 @@ def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: i
             .select("session_id", "mentor_id", TS, split.alias("bucket"), "_hot"))
     keys = ["session_id", "mentor_id", TS, "bucket"]
     ordinary = rows.where(F.col("_hot").isNull()).select(*keys)
-    hot_distinct = rows.where(F.col("_hot")).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    carry = (hot_distinct.groupBy("mentor_id", "bucket").agg(F.max(TS).alias("bucket_last"))
+    counted = rows.where(F.col("_hot")).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    # Both aggregates read the count too, so Spark builds the counted rows once for all their uses.
+    present = F.col("copies") > 0
+    leading = (counted.groupBy("mentor_id", TS, "bucket").agg(F.min(F.when(present, F.col("session_id"))).alias("session_id"))
+               .select(*keys))
+    carry = (counted.groupBy("mentor_id", "bucket")
+             .agg(F.max(F.when(present & F.col("session_id").isNotNull(), F.col(TS))).alias("bucket_last"))
              .select("mentor_id", "bucket",
                      F.lag("bucket_last").over(Window.partitionBy("mentor_id").orderBy("bucket"))
                      .alias("carry_prev")))
-    windowed = ordinary.unionByName(hot_distinct.select(*keys)).join(carry, on=["mentor_id", "bucket"], how="left")
+    windowed = ordinary.unionByName(leading).join(carry, on=["mentor_id", "bucket"], how="left")
     within = F.lag(TS).over(Window.partitionBy("mentor_id", "bucket").orderBy(TS, "session_id"))
     firsts = windowed.select("session_id", "mentor_id", TS,
                              F.coalesce(within, F.col("carry_prev")).alias("prev_date_time"))
-    further = skew.expand_counts(hot_distinct.where(F.col("copies") > 1)
-                                 .withColumn("copies", F.col("copies") - 1), "copies")
-    with_prev = firsts.unionByName(further.select("session_id", "mentor_id", TS,
-                                                  F.col(TS).alias("prev_date_time")))
+    others = (counted.unionByName(leading.withColumn("copies", F.lit(-1).cast("long")))
+              .groupBy(*keys).agg(F.sum("copies").alias("copies")))
+    with_prev = firsts.unionByName(skew.expand_counts(others, "copies").select(
+        "session_id", "mentor_id", TS, F.col(TS).alias("prev_date_time")))
     months, rest = cal.calendar_gap_parts("prev_date_time", TS)
     rest_seconds = F.floor(rest / F.lit(1_000_000)).cast("long")
     return with_prev.select(

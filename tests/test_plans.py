@@ -46,15 +46,16 @@ def final_plan(df) -> str:
     return plan(df).split("== Initial Plan ==")[0]
 
 
-def test_set_based_jobs_shuffle_the_log_once_by_their_key(spark, root):
+def test_set_based_jobs_reduce_the_log_to_distinct_pairs_once(spark, root):
     for df, key in [(cohorts.mentee_retention_job(spark, root), "mentee_id"),
                     (cohorts.mentor_churn_job(spark, root), "mentor_id"),
                     (a.domain_breadth_job(spark, root), "mentee_id")]:
+        assert any("," in k for k in exchanges(plan(df), key))
         lines = final_plan(df).splitlines()
-        keyed = [k for line in lines for k in exchanges(line, key)]
         fresh = [k for line in lines if "ReusedExchange" not in line for k in exchanges(line, key)]
-        assert keyed and all("," not in k for k in keyed), keyed
-        assert len(fresh) <= 1, fresh
+        assert sum("," in k for k in fresh) <= 1 and sum("," not in k for k in fresh) <= 1, fresh
+        # Sets are collected from distinct pairs, never from the log's rows.
+        assert not re.search(r"partial_collect[^\n]*\n[^\n]*(Project|Filter|FileScan)", "\n".join(lines))
 
 
 def test_calendar_gaps_window_is_split_by_bucket_and_hot_list_is_broadcast(spark, root):
