@@ -52,7 +52,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     left = share * F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(full_before), F.lit(0.0))
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(full_before), F.lit(0.0))
     return (sources.withColumn("level", left / open_weight)
-            .withColumn("level", F.min(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(everything))
+            # The first source that the level does not fill has the right one; later ones only get less.
+            .withColumn("level", F.max(F.when(F.col("level") <= F.col("fills_at"), F.col("level"))).over(everything))
             .select("number", "source", "source_size",
                     F.least("limit", F.coalesce(F.col("level") * F.col("weight"), F.col("limit"))).alias("target")))
 

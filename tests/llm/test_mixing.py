@@ -41,5 +41,15 @@ def test_words_taken_meet_the_targets(spark, documents, tmp_path):
     assert all(abs(taken[s] - targets[s]) <= 3 for s in sizes)
 
 
+def test_targets_match_repeated_sharing(spark):
+    draw = random.Random(6)
+    for count in (1, 2, 3, 7, 20, 20, 20):
+        sizes = {f"s{k}": draw.choice([0, draw.randint(1, 50), draw.randint(900, 1100)]) for k in range(count)}
+        rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+        found = {r.source: r.target for r in mixing.source_targets(rows).collect()}
+        want = plain_targets(sizes)
+        assert found.keys() == want.keys() and all(abs(found[s] - want[s]) < 1e-6 * (1 + want[s]) for s in want)
+
+
 def test_empty_table(documents):
     assert mixing.mixed_copies(documents([])).collect() == []
