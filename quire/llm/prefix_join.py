@@ -40,7 +40,7 @@ from quire.sources.tables import scan_table
 
 SHINGLE = 5
 SIMILAR = 75  # percent
-SLICE = 16 << 20
+SLICE = 8 << 20
 FREQUENT = 32
 BUCKET_BYTES = 12 << 20
 LEAST_BUCKET_BITS = 8

@@ -38,7 +38,7 @@ from quire.sources.tables import scan_table
 LENGTH = 100
 HALF = 50
 GRAM = 8
-SLICE = 16 << 20
+SLICE = 8 << 20
 FREQUENT = 32
 BUCKET_BYTES = 4 << 20
 

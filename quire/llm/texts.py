@@ -102,7 +102,10 @@ class SubstringHashes:
             steps[1:] = pow(_BASE, -1, 1 << 64)
             _powers[1] = np.cumprod(steps, dtype=np.uint64)
         self._sums = np.zeros(size, np.uint64)
-        np.cumsum((_FOLDED if fold else _EXACT)[data] * _powers[0][:size - 1], out=self._sums[1:])
+        sums = self._sums[1:]  # all steps in place: a batch's largest arrays are made here
+        np.take(_FOLDED if fold else _EXACT, data, out=sums, mode="clip")
+        np.multiply(sums, _powers[0][:size - 1], out=sums)
+        np.cumsum(sums, out=sums)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * _powers[1][starts])

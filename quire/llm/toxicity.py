@@ -38,6 +38,9 @@ TRAIN_CHARS = 4000
 ROUNDS = 4
 BATCH = 128
 LEARNING_RATE = 0.05
+SLICE = 1 << 20
+WORDS_AT_ONCE = 1 << 14
+TEXTS_AT_ONCE = 256
 BEGINNINGS = (2, 3, 4, 5)
 SEQUENCE = 4
 
@@ -113,8 +116,11 @@ class RecurrentScorer:
         """Each word's vector and what it feeds to the gates; the last row is padding."""
         p = self.parameters
         vectors = np.zeros((len(begins) + 1, INPUT), np.float32)
-        if len(begins):
-            vectors[:-1] = np.add.reduceat(p["inputs"][features], begins)
+        ends = np.append(begins[1:], len(features))
+        for low in range(0, len(begins), WORDS_AT_ONCE):
+            part = slice(low, min(low + WORDS_AT_ONCE, len(begins)))
+            first, last = begins[part.start], ends[part.stop - 1]
+            vectors[part] = np.add.reduceat(p["inputs"][features[first:last]], begins[part] - first)
         return vectors, vectors @ p["enter"] + p["bias"]
 
     def forward(self, gates: np.ndarray, windows: np.ndarray, keep: bool = False):
@@ -206,12 +212,13 @@ def _typical(words: Words, windows: np.ndarray, text: np.ndarray, labels: np.nda
     place_text = np.repeat(np.arange(len(labels)), np.diff(words.bounds))
     texts, word = np.divmod(np.unique(place_text * np.int64(len(words.feature_bounds)) + words.of_place),
                             len(words.feature_bounds))
-    features, begins = words.features_of(word)
-    counts = np.diff(begins, append=len(features))
-    seen = np.unique(np.repeat(texts, counts) * np.int64(BUCKETS) + features)
-    toxic = labels[seen // BUCKETS] == 1
-    share = [np.bincount(seen[mask] % BUCKETS, minlength=BUCKETS) / max(1, (labels == label).sum())
-             for label, mask in ((1, toxic), (0, ~toxic))]
+    holds = np.zeros((2, BUCKETS))  # texts of each label that hold each feature
+    for low in range(0, len(labels), TEXTS_AT_ONCE):
+        part = slice(*np.searchsorted(texts, [low, low + TEXTS_AT_ONCE]))
+        features, begins = words.features_of(word[part])
+        seen = np.unique(np.repeat(texts[part], np.diff(begins, append=len(features))) * np.int64(BUCKETS) + features)
+        np.add.at(holds, (labels[seen // BUCKETS], seen % BUCKETS), 1)
+    share = [holds[label] / max(1, (labels == label).sum()) for label in (1, 0)]
     telling = share[0] * np.log((share[0] + 1e-3) / (share[1] + 1e-3))
     of_word = np.full(len(words.feature_bounds), -np.inf)
     of_word[:-1] = np.maximum.reduceat(telling[words.features], words.feature_bounds[:-1])
@@ -277,7 +284,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     docs = docs.drop("toxicity")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE):
             scores = pa.array(model.score(batch.column("text")).astype(float))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "toxicity"])
 
