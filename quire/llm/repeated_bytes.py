@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,8 +152,7 @@ def _by_document(marks: DataFrame) -> DataFrame:
 
 def _marked_starts(column: pa.Array, bounds: np.ndarray, kind: int) -> np.ndarray:
     """The places in a slice's bytes of all string starts marked with ``kind``."""
-    number = np.repeat(np.arange(len(column)), np.nan_to_num(
-        np.array([0 if marks is None else len(marks) for marks in column.to_pylist()], float)).astype(int))
+    number = np.repeat(np.arange(len(column)), pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
     start, stop, kinds = (part.to_numpy() for part in column.flatten().flatten())
     own = kinds == kind
     start, size = bounds[number[own]] + start[own], stop[own] - start[own] + 1
