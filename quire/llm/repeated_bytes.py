@@ -147,15 +147,18 @@ def _rank(table: pa.Table) -> pa.Table:
 
 
 def _by_document(marks: DataFrame) -> DataFrame:
-    return marks.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop", "kind")).alias("marks"))
+    """Each document's marks, packed into one number each: start, starts that follow it (below 128) and kind."""
+    packed = (F.col("start").cast("long") * 128 + F.col("stop") - F.col("start")) * 4 + F.col("kind")
+    return marks.groupBy("doc_id").agg(F.collect_list(packed).alias("marks"))
 
 
 def _marked_starts(column: pa.Array, bounds: np.ndarray, kind: int) -> np.ndarray:
     """The places in a slice's bytes of all string starts marked with ``kind``."""
     number = np.repeat(np.arange(len(column)), pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
-    start, stop, kinds = (part.to_numpy() for part in column.flatten().flatten())
-    own = kinds == kind
-    start, size = bounds[number[own]] + start[own], stop[own] - start[own] + 1
+    marks = column.flatten().to_numpy()
+    own = marks & 3 == kind
+    marks = marks[own] >> 2
+    start, size = bounds[number[own]] + (marks >> 7), (marks & 127) + 1
     return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())
 
 
