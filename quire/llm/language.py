@@ -114,7 +114,8 @@ def predict_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     known = training.select("doc_id", "text", "lang").where("lang is not null and text is not null")
     rates = known.groupBy("lang").agg((F.lit(float(PER_LANGUAGE)) / F.count("*")).alias("rate"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = (known.join(rates, "lang").where(draw < F.col("rate"))
+    # One row a language, fewer than the sample below brings to the driver: texts need no shuffle to meet it.
+    sample = (known.join(F.broadcast(rates), "lang").where(draw < F.col("rate"))
               .select("lang", F.substring("text", 1, TRAIN_CHARS).alias("text"), "doc_id"))
     rows = sorted(map(tuple, sample.collect()), key=lambda row: (row[0], row[2], row[1]))
     model = KernelClassifier([r[1] for r in rows], [r[0] for r in rows]) if rows else None
