@@ -8,8 +8,11 @@ linked sets must share one of their first few shingles, their prefixes.  Most
 shingles of most texts occur nowhere else, and a text with more than a quarter of
 such shingles has no partner, so only the others go on.
 
-*Groups.*  Equal sets are one class, and classes of equal size and prefix are one
-group.  Prefix shingles join groups, and sizes and positions rule out most pairs.
+*Groups.*  Sets of equal size that share the same shingles with other texts are one
+class, and classes of equal size and prefix are one group.  Prefix shingles join
+groups, and sizes and positions rule out most pairs.  All members of a class have the
+same links to other classes.  They are linked with each other only if the shingles
+that each has alone are few enough.
 
 *Verification.*  In a cluster of thousands of near copies nearly all pairs are
 links, and only the clusters matter, not all links in them.  So every class is first
@@ -279,10 +282,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = _verified(expanded, classes)
     named = connected_components(links.unionByName(more))
 
+    # Without a link to another class, members are together only if they are similar enough themselves.
     components = (firsts.join(named.withColumnRenamed("node", "first"), "first", "left")
-                  .select(*identity, F.coalesce("component", "first").alias("component")))
+                  .select(*identity, "first", "component"))
+    shared = F.octet_length("shingles") / 8
+    alike = 100 * shared >= SIMILAR * (2 * F.col("n_shingles") - shared)
+    component = F.coalesce("component", F.when(alike, F.col("first")), "doc_id")
     apart = texts.where("shingles is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (sets.join(components, identity).select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+    return (sets.join(components, identity).select("doc_id", "n_shingles", component.alias("component_id"))
             .unionByName(apart))
 
 

@@ -65,6 +65,17 @@ def test_chain_of_links_and_many_near_copies(documents):
     assert found(documents(rows)) == brute_force(rows)
 
 
+def test_texts_that_share_the_same_shingles_but_too_few(documents):
+    def text(word, new):
+        return " ".join(new if k in (20, 50, 80) else f"{word}{k}" for k in range(104))
+
+    # The pair has a similarity of 0.739; the trio's third text, without the three words, is linked to both others.
+    rows = [(1, text("a", "x")), (2, text("a", "y")), (11, text("b", "x")), (12, text("b", "y")), (13, text("b", ""))]
+    components = found(documents(rows))
+    assert components == brute_force(rows)
+    assert components == {1: (100, 1), 2: (100, 2), 11: (100, 11), 12: (100, 11), 13: (97, 11)}
+
+
 def test_no_rows_and_no_words(documents):
     assert found(documents([])) == {}
     assert found(documents([(4, None), (2, "")])) == {4: (0, 4), 2: (0, 2)}
