@@ -13,6 +13,8 @@ Everything is a column expression.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +25,34 @@ FIRST_DAY = "1900-01-01"
 YEARS, DAYS = 200, 365
 
 _ALONE, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_GAP = r"[ ./\x{A0}\x{202F}-]?"
+#: Numbers with a country code, with or without the "(0)" of national calls; the first two have a fixed length.
+_ABROAD = "|".join((rf"3[34](?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}{_END}", rf"44(?:{_GAP}\(0\))?(?:{_GAP}\d){{10}}{_END}",
+                    rf"[2-9](?:{_GAP}\(?\d\)?){{6,15}}{_END}"))
+#: National numbers: French pairs, British and German area codes, Spanish groups.
+_HOME = "|".join((
+    rf"0[1-9](?:{_GAP}\d\d){{4}}{_END}",
+    r"(?=\(?(?:\d[ )./-]{0,3}){9})(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?:[ .]| ?[/-] ?)?)\d{2,8}(?:[ .-]\d{2,6}){0,3}" + _END,
+    r"(?<!\d[ .,])(?:[6-9]\d\d(?:[ -]\d{3}){2}|[6-9]\d\d(?:[ -]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2})(?![ .,]?\d)" + _END))
+#: Countries by the length of their bank account numbers.
+_ACCOUNTS = {15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|CR|HR|LI|LV",
+             22: "BG|BH|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+             25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+             29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+_ACCOUNT = "|".join(rf"(?:{names})\d\d(?: ?[A-Z0-9]){{{size - 4}}}{_END}" for size, names in _ACCOUNTS.items())
 #: Each kind's pattern; where several match, the first one listed counts.
 PATTERNS = {
     "mail": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,9}",
     "credential": r"AKIA[0-9A-Z]{16}(?![0-9A-Z])|"
                   r"(?i:password|passwd|secret|token|api_?key)\s?[=:]\s?[\"']?[A-Za-z0-9+/_-]{8,200}",
-    "phone": _ALONE + r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}" + _END,
-    "abroad": r"(?<![\p{L}\p{N}+])\+[2-9]\d{0,2}(?:[ .-]?\(?\d{2,4}\)?){2,4}" + _END,
+    "phone": _ALONE + r"(?:\+1[ .-]?\(?[2-9]\d\d\)?[ .-]?[2-9]\d\d[ .-]?\d{4}|(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4})" + _END,
+    "abroad": rf"(?<![\p{{L}}\p{{N}}+])(?:\+|00(?=(?:{_GAP}\(?\d\)?){{10}}))(?:{_ABROAD})",
     "date": _ALONE + r"(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})" + _END,
     "security": _ALONE + r"\d{3}-\d\d-\d{4}" + _END,
     "address": r"(?<![\p{L}\p{N}]|\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)" + _END,
-    "account": _ALONE + r"[A-Z]{2}\d\d(?: ?\d{4}){3,6}(?: ?\d{1,3})?" + _END,
+    "account": _ALONE + rf"(?=[A-Z]{{2}}\d\d)(?:{_ACCOUNT}|[A-Z]{{2}}\d\d(?: ?\d{{4}}){{3,6}}(?: ?\d{{1,3}})?{_END})",
     "card": _ALONE + r"\d(?:[ -]?\d){12,18}" + _END,
+    "home": _ALONE + rf"(?:{_HOME})",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 
@@ -71,16 +89,21 @@ def permuted(key: str, left: Column, right: Column, lefts: Column, rights: Colum
     return F.aggregate(turns, F.struct(left.cast("long").alias("left"), right.cast("long").alias("right")), step)
 
 
-def _refilled(shape: Column, digits: Column) -> Column:
-    """``shape`` with its digits replaced by ``digits``, one after another."""
+def _refilled(shape: Column, digits: Column, places: str = "[0-9]") -> Column:
+    """``shape`` with its digits, or other ``places``, replaced by ``digits``, one after another."""
     return F.aggregate(
         F.split(shape, ""), F.struct(F.lit("").alias("text"), F.lit(1).alias("next")),
-        lambda done, sign: F.when(sign.rlike("[0-9]"), F.struct(
+        lambda done, sign: F.when(sign.rlike(places), F.struct(
             F.concat(done["text"], F.substring(digits, done["next"], 1)).alias("text"), (done["next"] + 1).alias("next")))
         .otherwise(F.struct(F.concat(done["text"], sign).alias("text"), done["next"].alias("next"))),
         lambda done: done["text"])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _permuted_digits(key: str, digits: Column) -> Column:
     """A permutation of the digit strings of each length, up to 36 digits."""
     size = F.length(digits)
@@ -100,7 +123,15 @@ def _phone(key: str, found: Column, digits: Column) -> Column:
 
 
 def _abroad(key: str, found: Column, digits: Column) -> Column:
-    return _refilled(found, F.concat(F.substring(digits, 1, 3), _permuted_digits(key, F.substring(digits, 4, 20))))
+    """Country code and first digit stay; "(0)" and the national form lead to the same other digits."""
+    before = F.length(F.regexp_replace(F.substring_index(found, "(0)", 1), "[^0-9]", ""))
+    trunk = found.contains("(0)")
+    plain = F.when(trunk, F.concat(F.substring(digits, F.lit(1), before), F.substring(digits, before + 2, F.lit(40)))).otherwise(digits)
+    kept = (F.when(found.startswith("+"), 3).when(digits.startswith("00"), 5).when(digits.startswith("0"), 2).otherwise(1))
+    changed = _once(F.substring(plain, kept + 1, F.lit(40)), lambda own: _permuted_digits(key, own))
+    return _once(F.concat(F.substring(plain, F.lit(1), kept), changed), lambda other: _refilled(
+        found, F.when(trunk, F.concat(F.substring(other, F.lit(1), before), F.lit("0"),
+                                      F.substring(other, before + 1, F.lit(40)))).otherwise(other)))
 
 
 def _date(key: str, found: Column, _: Column) -> Column:
@@ -139,12 +170,27 @@ def _remainder_97(signs: Column) -> Column:
     return F.aggregate(F.split(signs, ""), F.lit(0).cast("long"), step)
 
 
-def _account(key: str, found: Column, digits: Column) -> Column:
-    country, own = F.substring(found, 1, 2), F.substring(digits, 3, 40)
-    other = _permuted_digits(key, own)
-    check = 98 - _remainder_97(F.concat(other, country, F.lit("00")))
-    valid = _remainder_97(F.concat(own, country, F.substring(digits, 1, 2))) == 1
-    return F.when(valid, _refilled(found, F.concat(_padded(check, 2), other))).otherwise(found)
+def _account(key: str, found: Column, _: Column) -> Column:
+    """Digits are permuted; letters move on in the alphabet by a keyed hash of the new digits."""
+    signs = F.regexp_replace(found, " ", "")
+    country, own = F.substring(signs, 1, 2), F.substring(signs, 5, 40)
+    mixed = _once(F.regexp_replace(own, "[^0-9]", ""), lambda digits: F.when(
+        F.length(digits) > 1, _permuted_digits(key, digits)).otherwise(digits))
+
+    def moved(shifts: Column) -> Column:
+        def one(sign: Column, at: Column) -> Column:
+            shift = F.conv(F.substring(shifts, 2 * at + 1, F.lit(2)), 16, 10).cast("int")
+            return F.when(sign.rlike("[A-Z]"), F.char(65 + (F.ascii(sign) - 65 + shift) % 26)).otherwise(sign)
+        return F.array_join(F.transform(F.split(own, ""), one), "")
+
+    def whole(other: Column) -> Column:
+        check = 98 - _remainder_97(F.concat(other, country, F.lit("00")))
+        return _refilled(found, F.concat(country, _padded(check, 2), other), "[0-9A-Z]")
+
+    other = _once(mixed, lambda digits: F.when(own.rlike("[A-Z]"), _refilled(
+        _once(_keyed_hash(key, digits), moved), digits)).otherwise(digits))
+    valid = _remainder_97(F.concat(own, country, F.substring(signs, 3, 2))) == 1
+    return F.when(valid, _once(other, whole)).otherwise(found)
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -177,7 +223,7 @@ def _credential(key: str, found: Column, _: Column) -> Column:
 
 
 _CHANGES = {"mail": _mail, "credential": _credential, "phone": _phone, "abroad": _abroad, "date": _date,
-            "security": _security, "address": _address, "account": _account, "card": _card}
+            "security": _security, "address": _address, "account": _account, "card": _card, "home": _abroad}
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -185,7 +231,8 @@ def pseudonym(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, "[^0-9]", "")
     changed = found
     for kind, change in reversed(_CHANGES.items()):
-        changed = F.when(found.rlike(f"^(?:{PATTERNS[kind]})$"), change(f"{key}|{kind}", found, digits)).otherwise(changed)
+        own_key = f"{key}|{'abroad' if kind == 'home' else kind}"
+        changed = F.when(found.rlike(f"^(?:{PATTERNS[kind]})$"), change(own_key, found, digits)).otherwise(changed)
     return changed
 
 
