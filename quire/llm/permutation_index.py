@@ -6,7 +6,9 @@ order.  The index consists of blocks of up to ``BLOCK`` vectors.  In a block, ea
 pivot has an inverted file of the vectors that name it and the place at which they
 do.  A query adds up the files of its ``SEARCHED`` nearest pivots to the Spearman
 footrule distance of every vector of the block, and those that come first, a share
-of ``RERANKED``, are compared with the query itself.
+of ``RERANKED``, are compared with the query itself.  In dense clusters many vectors
+see the pivots in nearly the same order.  So the others are compared too, except those
+that their distances to ``BOUNDING`` pivots prove to be farther than the ``k`` found.
 
 All rows are indexed; only the pivots are chosen from a bounded sample.
 """
@@ -31,6 +33,7 @@ BLOCK = 4096
 QUERY_BLOCK = 512
 RERANKED = 0.15
 LEAST_RERANKED = 200
+BOUNDING = 16
 LANES = 64
 
 
@@ -63,7 +66,10 @@ class IndexBlock:
     """Inverted files over the pivot orders of some vectors, given in ascending id order."""
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray, pivots: np.ndarray):
-        self.ids, self.matrix = ids, matrix
+        self.ids, self.matrix, self.pivots = ids, matrix, pivots
+        squares = (matrix ** 2).sum(1)
+        self.away = np.sqrt(np.maximum(squares[:, None] + (pivots ** 2).sum(1) - 2 * matrix @ pivots.T, 0))
+        self.slack = 1e-6 * np.sqrt(max(squares.max(initial=0), (pivots ** 2).sum(1).max()))
         orders = pivot_order(matrix, pivots, INDEXED)
         self.depth = orders.shape[1]
         posted = np.argsort(orders.ravel(), kind="stable")
@@ -79,7 +85,14 @@ class IndexBlock:
         count = max(LEAST_RERANKED, k + 1, int(RERANKED * len(self.ids)))
         rows = np.arange(len(self.ids))
         if count < len(rows):
-            rows = np.sort(np.argpartition(footrule * len(rows) + rows, count)[:count])
+            early = np.argpartition(footrule * len(rows) + rows, count)[:count]
+            near = np.sqrt(((self.matrix[early[self.ids[early] != query_id]] - query) ** 2).sum(1))
+            farthest = np.partition(near, k - 1)[k - 1] if len(near) >= k else np.inf
+            bounding = order[:BOUNDING]
+            away = np.sqrt(((self.pivots[bounding] - query) ** 2).sum(1))
+            possible = np.abs(self.away[:, bounding] - away).max(1) <= farthest + self.slack
+            possible[early] = True
+            rows = np.flatnonzero(possible)
         rows = rows[self.ids[rows] != query_id]
         distance = np.sqrt(((self.matrix[rows] - query) ** 2).sum(1))
         first = np.argsort(distance, kind="stable")[:k]

@@ -35,6 +35,19 @@ def test_recall_on_many_vectors(spark):
     assert hits >= 0.9 * 10 * len(asked)
 
 
+def test_dense_cluster_in_many_dimensions():
+    draw = np.random.default_rng(3)
+    matrix = draw.normal(size=(4096, 128))
+    matrix[::3] = matrix[0] + 0.05 * matrix[::3]
+    pivots = index.choose_pivots(matrix[:2000])
+    block = index.IndexBlock(np.arange(4096), matrix, pivots)
+    for query in range(0, 4096, 97):
+        distance = np.sqrt(((matrix - matrix[query]) ** 2).sum(1))
+        distance[query] = np.inf
+        order = index.pivot_order(matrix[query:query + 1], pivots, index.SEARCHED)[0]
+        assert block.nearest(query, matrix[query], order, 10)[0].tolist() == np.argsort(distance, kind="stable")[:10].tolist()
+
+
 def test_ties_and_unusable_vectors(spark):
     draw = np.random.default_rng(2)
     same = [1.0] * 24
