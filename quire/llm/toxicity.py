@@ -11,9 +11,9 @@ window does.
 
 Labels say which texts are toxic, not where.  Training therefore alternates: the
 model points out each text's worst window and then learns from those.  It starts
-from the windows whose words are most typical of toxic texts.  The sample is
-bounded by ``TRAIN_TEXTS`` texts for each label of at most ``TRAIN_CHARS``
-characters.
+from the windows whose words are most typical of toxic texts.  The sample holds whole
+texts of every length, drawn by key: for each label at most ``TRAIN_TEXTS``, and no more
+than ``TRAIN_CHARS`` characters in all, save that the first text always counts.
 """
 
 from __future__ import annotations
@@ -22,19 +22,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quire.llm.texts import SubstringHashes, mix, slices, text_bytes, word_spans
+from quire.sources.landing import land
 from quire.sources.tables import scan_table
 
 WINDOW = 32
-STRIDE = 24
+STRIDE = 16
 BUCKETS = 1 << 15
 INPUT = 16
 HIDDEN = 12
 TRAIN_TEXTS = 1500
-TRAIN_CHARS = 4000
+TRAIN_CHARS = 2_500_000
 ROUNDS = 4
 BATCH = 128
 LEARNING_RATE = 0.05
@@ -267,29 +268,42 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([slope, offset])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to ``docs``.
+def training_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, str, int]]:
+    """Keys, texts and labels to learn from, in a fixed order.
 
-    ``labelled`` holds ``doc_id``, ``text`` and ``toxic`` (0 or 1) to learn from;
-    rows that lack a text or a label are left out.  Null and empty texts score
-    near 0.  A column of ``docs`` named ``toxicity`` is replaced.
+    Keys are drawn first, and only their texts are read and moved.
     """
-    known = (labelled.select("doc_id", "text", "toxic").where(F.col("toxic").isin(0, 1))
-             .where(F.length("text").between(1, TRAIN_CHARS)))
-    rates = known.groupBy("toxic").agg((F.lit(float(TRAIN_TEXTS)) / F.count("*")).alias("rate"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1 << 30)) / F.lit(1 << 30)
-    rows = sorted(map(tuple, known.join(rates, "toxic").where(draw < F.col("rate"))
-                      .select("doc_id", "text", "toxic").collect()))
+    draw = F.xxhash64("doc_id", F.lit(8))
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic").distinct().join(
+        docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    keys = [known.where(F.col("toxic") == label).orderBy(draw, "doc_id").limit(TRAIN_TEXTS) for label in (0, 1)]
+    drawn = (docs.where("text != ''").select("doc_id", "text").join(F.broadcast(keys[0].unionByName(keys[1])), "doc_id")
+             .distinct())
+    before = Window.partitionBy("toxic").orderBy(draw, "doc_id", "text").rowsBetween(Window.unboundedPreceding, -1)
+    sized = land(drawn, "labelled").withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))
+    fits = (F.col("before") == 0) | (F.col("before") + F.length("text") <= TRAIN_CHARS)
+    return sorted(map(tuple, sized.where(fits).select("doc_id", "text", "toxic").collect()))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
+    """Add a score from 0 to 1 to ``docs``, by default as ``toxicity``.
+
+    ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) for some of them to learn from.
+    Labels without a text are left out, and of a repeated key every text is learnt.  Null
+    and empty texts score near 0.  A column of ``docs`` that is named as the score is
+    replaced.
+    """
+    rows = training_sample(docs, labels)
     model = fit([row[1] for row in rows], [int(row[2]) for row in rows])
-    docs = docs.drop("toxicity")
+    docs = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, limit=SLICE):
             scores = pa.array(model.score(batch.column("text")).astype(float))
-            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "toxicity"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, column])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{schema}, toxicity double")
+    return docs.mapInArrow(score, f"{schema}, `{column}` double")
 
 
 def document_toxicity_job(spark: SparkSession, root: str) -> DataFrame:
@@ -297,6 +311,6 @@ def document_toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     docs = scan_table(spark, root, "documents", ["doc_id", "text"])
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = scan_table(spark, root, "labels", ["doc_id", "toxic"]).where(~held_out)
-    scored = score_toxicity(docs, docs.join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -67,17 +67,41 @@ def test_gradients_match_differences(monkeypatch):
 def test_every_word_lies_in_a_window():
     import pyarrow as pa
 
-    texts = [" ".join(f"w{k}" for k in range(size)) for size in (0, 1, 31, 32, 33, 56, 57, 200)]
+    texts = [" ".join(f"w{k}" for k in range(size)) for size in (0, 1, 31, 32, 33, 48, 49, 200)]
     words = tox.Words(pa.array(texts))
     windows, text = words.windows()
-    for number, size in enumerate((0, 1, 31, 32, 33, 56, 57, 200)):
+    for number, size in enumerate((0, 1, 31, 32, 33, 48, 49, 200)):
         seen = np.unique(windows[text == number])
         assert (seen < len(words.feature_bounds) - 1).sum() == size
 
 
 def test_one_label_only_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "some text", "x")], "doc_id long, text string, toxicity string")
-    labelled = spark.createDataFrame([(1, "some text", 0)], "doc_id long, text string, toxic int")
-    (row,) = tox.score_toxicity(docs, labelled).collect()
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
+    (row,) = tox.score_toxicity(docs, labels).collect()
     assert row.toxicity < 0.5
-    assert tox.score_toxicity(docs.limit(0), labelled).collect() == []
+    (row,) = tox.score_toxicity(docs, labels, "harm").collect()
+    assert row.toxicity == "x" and row.harm < 0.5
+    assert tox.score_toxicity(docs.limit(0), labels).collect() == []
+
+
+def test_toxic_labels_on_long_texts_only(spark):
+    draw = random.Random(2)
+    labels = [(k, int(k % 4 == 0)) for k in range(500)]
+    texts = [(k, invented(draw, toxic, 1500 if toxic or k % 3 == 0 else 60)) for k, toxic in labels]
+    assert min(len(text) for k, text in texts if k % 4 == 0) > 5000
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    known = spark.createDataFrame([row for row in labels if row[0] < 400], "doc_id long, toxic int")
+    found = {r.doc_id: r.toxicity >= 0.5 for r in tox.score_toxicity(docs, known).collect()}
+    assert np.mean([found[k] == bool(toxic) for k, toxic in labels if k >= 400]) >= 0.95
+
+
+def test_sample_is_bounded_and_drawn_by_key(spark, monkeypatch):
+    monkeypatch.setattr(tox, "TRAIN_TEXTS", 10)
+    monkeypatch.setattr(tox, "TRAIN_CHARS", 60)
+    docs = spark.createDataFrame([(k, "x" * 9) for k in range(50)] + [(1, "x" * 9), (None, "y"), (60, None), (70, "z" * 99)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k > 30)) for k in range(60)] + [(70, 2), (None, 1), (3, 0)], "doc_id long, toxic int")
+    rows = tox.training_sample(docs, labels)
+    assert len(rows) == 12 and {row[2] for row in rows} == {0, 1} and all(row[1] == "x" * 9 for row in rows)
+    assert rows == tox.training_sample(docs.repartition(3), labels)
