@@ -13,20 +13,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.landing import land
 from quire.llm.mixing import mix_documents
 from quire.llm.pair_encoding import encode_documents
 from quire.llm.prefix_join import near_duplicates
 from quire.llm.pseudonyms import pseudonymize_documents
 from quire.llm.toxicity import score_toxicity
+from quire.sources.landing import land
 from quire.sources.tables import scan_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score below one half, learned from the table of labels."""
     labels = scan_table(spark, root, "labels", ["doc_id", "toxic"])
-    return (score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
-            .where("toxicity < 0.5").select(*docs.columns))
+    return score_toxicity(docs, labels, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
