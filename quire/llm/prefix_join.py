@@ -43,7 +43,9 @@ from quire.sources.tables import scan_table
 
 SHINGLE = 5
 SIMILAR = 75  # percent
-SLICE = 8 << 20
+SLICE = 4 << 20
+SLICE_TEXTS = 1 << 16
+PART = 1 << 19
 FREQUENT = 32
 BUCKET_BYTES = 12 << 20
 LEAST_BUCKET_BITS = 8
@@ -51,8 +53,8 @@ LEAST_BUCKET_BITS = 8
 _ODD = np.random.default_rng(5).integers(0, 1 << 62, SHINGLE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingle_sets(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles as ``bits``-bit hashes, with the number of the text of each.
+def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's distinct shingles as 64-bit hashes, with the number of the text of each.
 
     A text of fewer than ``SHINGLE`` words is one shingle as a whole.
     """
@@ -74,13 +76,15 @@ def shingle_sets(column: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
             total += words[bounds[short] + step] * _ODD[step]
         texts.append(short)
         found.append(total)
-    keys = np.sort(np.concatenate(texts).astype(np.uint64) << np.uint64(bits)
-                   | mix(np.concatenate(found)) >> np.uint64(64 - bits))
-    keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    return keys & np.uint64((1 << bits) - 1), (keys >> np.uint64(bits)).astype(np.int64)
+    owner, hashes = np.concatenate(texts), mix(np.concatenate(found))
+    order = np.lexsort((hashes, owner))
+    owner, hashes = owner[order], hashes[order]
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
+    return hashes[fresh], owner[fresh]
 
 
-_SENT = "slice long, bucket int, sizes binary, keys binary, common binary, counts binary, about binary"
+_SENT = "slice long, bucket int, texts binary, keys binary, common binary, counts binary, about binary"
 _ANSWERED = "slice long, bucket int, texts binary, keys binary, classes binary, common binary, common_classes binary, about binary"
 
 
@@ -93,11 +97,11 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
 
 def _send(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.RecordBatch]:
     """For each slice and bucket, the shingles that go there, text by text."""
-    number, bits = TaskContext.get().partitionId() << 32, 32 + bucket_bits
-    for batch in slices(batches, limit=SLICE):
+    number, bucket_shift = TaskContext.get().partitionId() << 32, np.uint64(64 - bucket_bits)
+    for batch in slices(batches, limit=SLICE, rows=SLICE_TEXTS):
         shingles, texts, before = [], [], 0
-        for part in slices([batch], rows=1 << 12):
-            found, owner = shingle_sets(part.column("text"), bits)
+        for part in slices([batch], limit=PART):
+            found, owner = shingle_sets(part.column("text"))
             shingles.append(found)
             texts.append(owner + before)
             before += part.num_rows
@@ -107,23 +111,24 @@ def _send(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.Re
         common = counts >= FREQUENT
         apart = common[place]
         about = [batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64), sizes.astype(np.int64),
-                 owner[apart], found[apart].astype(np.int64)]
+                 owner[apart], found[apart].view(np.int64)]
         about = np.concatenate([[len(part) for part in about], *about]).astype(np.int64).tobytes()
         found, owner = found[~apart], owner[~apart]
-        buckets = (found >> np.uint64(32)).astype(np.uint32)
+        buckets = (found >> bucket_shift).astype(np.uint32)
         order = np.argsort(buckets, kind="stable")
         found, owner = found[order], owner[order]
         edges = np.arange((1 << bucket_bits) + 1)
         cuts = np.searchsorted(buckets[order], edges)
         distinct, counts = distinct[common], counts[common]
-        common_cuts = np.searchsorted(distinct >> np.uint64(32), edges.astype(np.uint64))
+        common_cuts = np.searchsorted(distinct >> bucket_shift, edges.astype(np.uint64))
+        bearer = mix(np.array([number], np.uint64))[0] >> bucket_shift
         rows = []
         for bucket in range(1 << bucket_bits):
             own, shared = slice(*cuts[bucket:bucket + 2]), slice(*common_cuts[bucket:bucket + 2])
-            bears = bucket == mix(np.array([number], np.uint64))[0] >> np.uint64(64 - bucket_bits)
+            bears = bucket == bearer
             if bears or own.start < own.stop or shared.start < shared.stop:
-                rows.append((number, bucket, np.bincount(owner[own], minlength=before).astype(np.uint32).tobytes(),
-                             found[own].astype(np.uint32).tobytes(), distinct[shared].astype(np.uint32).tobytes(),
+                rows.append((number, bucket, owner[own].astype(np.uint16).tobytes(),
+                             found[own].tobytes(), distinct[shared].tobytes(),
                              counts[shared].astype(np.uint32).tobytes(), about if bears else None))
         yield _batch(_SENT, rows)
         number += 1
@@ -132,8 +137,8 @@ def _send(batches: Iterator[pa.RecordBatch], bucket_bits: int) -> Iterator[pa.Re
 def _answer(table: pa.Table) -> pa.Table:
     """Which shingles of a bucket are shared by texts, and the class of their frequency."""
     rows = table.to_pylist()
-    parts = [np.frombuffer(row["keys"], np.uint32) for row in rows]
-    common = [np.frombuffer(row["common"], np.uint32) for row in rows]
+    parts = [np.frombuffer(row["keys"], np.uint64) for row in rows]
+    common = [np.frombuffer(row["common"], np.uint64) for row in rows]
     keys = np.concatenate([*parts, *common])
     counts = np.concatenate([np.ones(sum(map(len, parts))), *[np.frombuffer(row["counts"], np.uint32) for row in rows]])
     _, place = np.unique(keys, return_inverse=True)
@@ -143,10 +148,9 @@ def _answer(table: pa.Table) -> pa.Table:
     out = []
     for k, row in enumerate(rows):
         own, shared = classes[cuts[k]:cuts[k + 1]], classes[cuts[len(rows) + k]:cuts[len(rows) + k + 1]]
-        sizes = np.frombuffer(row["sizes"], np.uint32)
         kept = own > 0
         out.append((row["slice"], row["bucket"],
-                    np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)[kept].tobytes(), parts[k][kept].tobytes(),
+                    np.frombuffer(row["texts"], np.uint16)[kept].tobytes(), parts[k][kept].tobytes(),
                     own[kept].tobytes(), row["common"], shared.tobytes(), row["about"]))
     return pa.Table.from_batches([_batch(_ANSWERED, out)])
 
@@ -165,14 +169,11 @@ def _collect(table: pa.Table) -> pa.Table:
     def joined(name: str, kind: type) -> np.ndarray:
         return np.concatenate([np.frombuffer(row[name], kind) for row in rows])
 
-    def whole(name: str) -> np.ndarray:
-        return np.concatenate([np.frombuffer(row[name], np.uint32) + np.int64(row["bucket"] << 32) for row in rows])
-
-    common = whole("common")
+    common = joined("common", np.uint64)
     common_classes = joined("common_classes", np.uint8)
-    classes = np.append(joined("classes", np.uint8), common_classes[np.searchsorted(common, shingles)])
-    texts = np.append(joined("texts", np.uint32), apart).astype(np.int64)
-    found = np.append(whole("keys"), shingles)
+    classes = np.append(joined("classes", np.uint8), common_classes[np.searchsorted(common, shingles.view(np.uint64))])
+    texts = np.append(joined("texts", np.uint16), apart).astype(np.int64)
+    found = np.append(joined("keys", np.uint64).view(np.int64), shingles)
     order = np.lexsort((found, classes, texts))
     bounds = np.searchsorted(texts[order], np.arange(len(doc_ids) + 1))
     packed = found[order]
