@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quire.llm.mixing import mix_documents
 from quire.llm.pair_encoding import encode_documents
 from quire.llm.prefix_join import near_duplicates
-from quire.llm.pseudonyms import pseudonymize_documents
+from quire.llm.pseudonyms import pseudonym_key, pseudonymize_documents
 from quire.llm.toxicity import score_toxicity
 from quire.sources.landing import land
 from quire.sources.tables import scan_table
@@ -29,17 +29,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest key of each group of near duplicates, and all others."""
-    repeats = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    """The first document of each group of near duplicates, and all others.
+
+    Documents are told apart by their place in the files, so copies go even where they
+    share a key or have none.  Documents without words are no copies of each other.
+    """
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    repeats = (near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text")).where("doc_id != component_id")
+               .select(F.col("doc_id").alias("_place")))
+    return placed.join(repeats, "_place", "left_anti").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents with pseudonyms for personal data.
 
-    The key comes from the setting ``spark.quire.pseudonym.key``.
+    The key comes from the setting ``spark.quire.pseudonym.key``; without it, a random one
+    serves for this run.
     """
-    return pseudonymize_documents(docs, spark.conf.get("spark.quire.pseudonym.key", "quire"))
+    return pseudonymize_documents(docs, pseudonym_key(spark))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
