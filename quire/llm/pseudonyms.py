@@ -13,6 +13,7 @@ Everything is a column expression.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -248,8 +249,17 @@ def pseudonymize_documents(docs: DataFrame, key: str) -> DataFrame:
     return docs.withColumn("text", pseudonymize(F.col("text"), key))
 
 
-def pseudonymous_documents_job(spark: SparkSession, root: str, key: str = "quire") -> DataFrame:
+def pseudonym_key(spark: SparkSession) -> str:
+    """The key in the setting ``spark.quire.pseudonym.key``, or else a random one.
+
+    With a random key, equal values stay linked within one run only, and nobody can undo
+    the pseudonyms.
+    """
+    return spark.conf.get("spark.quire.pseudonym.key", None) or secrets.token_hex(16)
+
+
+def pseudonymous_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its personal data under pseudonyms: ``doc_id, text, changed``."""
     docs = scan_table(spark, root, "documents", ["doc_id", "text"])
-    return (docs.select("doc_id", F.col("text").alias("original"), pseudonymize(F.col("text"), key).alias("text"))
+    return (docs.select("doc_id", F.col("text").alias("original"), pseudonymize(F.col("text"), pseudonym_key(spark)).alias("text"))
             .select("doc_id", "text", (~F.col("text").eqNullSafe(F.col("original"))).alias("changed")))
