@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from quire.llm.texts import byte_letters, slices
 from quire.sources.tables import scan_table
 
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 12 << 20
 CACHED_PIECES = 400_000
+ENTERED_AT_ONCE = 1 << 18
 
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECES = re.compile(r"[^ \t\n\r]+")
@@ -44,7 +45,7 @@ class PairMerger:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or ``none`` where no rule merges it."""
-        keys = left * self.n_symbols + right
+        keys = left.astype(np.int64) * self.n_symbols + right
         at = np.searchsorted(self.keys, keys)
         hit = self.keys[at] == keys
         return np.where(hit, np.append(self.rank_of, self.none)[np.where(hit, at, -1)], self.none)
@@ -52,9 +53,9 @@ class PairMerger:
     def merge(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the words ``symbols[bounds[k]:bounds[k + 1]]``; the new symbols and bounds."""
         size = len(symbols)
-        symbols = np.append(symbols.astype(np.int64), -1)
-        after = np.arange(1, size + 2)
-        before = np.arange(-1, size)
+        symbols = np.append(symbols.astype(np.int32), np.int32(-1))
+        after = np.arange(1, size + 2, dtype=np.int32)
+        before = np.arange(-1, size, dtype=np.int32)
         after[bounds[1:] - 1] = size
         before[bounds[:-1]] = size
         occurrences: dict[int, list[np.ndarray]] = {}
@@ -76,7 +77,9 @@ class PairMerger:
                     heapq.heappush(active, rank)
                 occurrences[rank].append(positions[low:high])
 
-        enter(np.flatnonzero(after[:size] < size))
+        first = np.flatnonzero(after[:size] < size).astype(np.int32)
+        for low in range(0, len(first), ENTERED_AT_ONCE):
+            enter(first[low:low + ENTERED_AT_ONCE])
         while active:
             rank = heapq.heappop(active)
             at = np.unique(np.concatenate(occurrences.pop(rank)))
@@ -138,16 +141,18 @@ class PairEncoding:
         """Encode ``pieces`` that are not known yet, all in one pair index."""
         if len(self.ids) > CACHED_PIECES:
             self.ids, self.text = {"": b""}, {"": ""}
-        parts: dict[str, list[str | int]] = {}
+        parts: dict[str, tuple[str | int, ...]] = {}
+        words: dict[str, str] = {}  # each word once, however many pieces hold it
         for piece in pieces - self.ids.keys():
             found: list[str | int] = []
             for part in self.special.split(piece) if self.special and "<" in piece else [piece]:
-                found += [self.specials[part]] if part in self.specials else self.words.findall(self.normalize(part))
-            parts[piece] = found
-        words = list({word for found in parts.values() for word in found if isinstance(word, str)})
-        encoded = dict(zip(words, self._encode_words(words)))
-        for piece, found in parts.items():
-            ids = b"".join(encoded[x] if isinstance(x, str) else np.int32(x).tobytes() for x in found)
+                found += ([self.specials[part]] if part in self.specials else
+                          [words.setdefault(word, word) for word in self.words.findall(self.normalize(part))])
+            parts[piece] = tuple(found)
+        encoded = dict(zip(words, self._encode_words(list(words))))
+        while parts:
+            piece, found = parts.popitem()
+            ids = b"".join([encoded[x] if isinstance(x, str) else np.int32(x).tobytes() for x in found])
             self.ids[piece] = ids
             self.text[piece] = "".join(map(self.token.__getitem__, np.frombuffer(ids, np.int32).tolist()))
 
