@@ -43,9 +43,9 @@ from quire.sources.tables import scan_table
 
 SHINGLE = 5
 SIMILAR = 75  # percent
-SLICE = 4 << 20
+SLICE = 3 << 20
 SLICE_TEXTS = 1 << 16
-PART = 1 << 19
+PART = 1 << 18
 FREQUENT = 32
 BUCKET_BYTES = 12 << 20
 LEAST_BUCKET_BITS = 8
