@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.operators.ordering import quantiles
+
 # R's consistency constant that makes the median absolute deviation estimate
 # the standard deviation of a normal distribution.
 MAD_CONSTANT = 1.4826
@@ -77,13 +79,14 @@ def describe_basic(df: DataFrame, by: str, value: str) -> DataFrame:
     """n, mean, sample sd, min, interpolated quartiles and max for each group.
 
     Quartiles interpolate linearly between order statistics at position
-    ``p * (n - 1)``.  One scan of ``df`` builds the frequency table; every
-    statistic is then one aggregate over it.  A group whose values are all
-    null gets n = 0 and nulls.
+    ``p * (n - 1)``.  They are found by rank in sorted ranges, so a column may have
+    any number of different values.  A group whose values are all null gets n = 0
+    and nulls.
     """
     freq = _with_group_totals(frequencies(df, by, value, keep_null=True), by, value)
-    per = freq.groupBy(by).agg(*_moments(value),
-                               F.percentile(F.col(value), [0.25, 0.5, 0.75], F.col("f")).alias("q"))
+    order = quantiles(df, by, value, [0.25, 0.5, 0.75]).withColumnRenamed(by, "_by")
+    per = freq.groupBy(by).agg(*_moments(value))
+    per = per.join(order, per[by].eqNullSafe(order["_by"]), "left")
     n = F.col("n")
     return (per.select(by, n, "mean", _sd(n, F.col("m2")).alias("sd"), "min",
                        F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"), "max")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quire.functions import calendar as cal
 from quire.functions.numeric import round_ratio
-from quire.operators import skew
+from quire.operators import ordering, skew
 from quire.operators.joins import anti_join, keep_dimension, lookup_names
 from quire.operators.ranking import best_per_group, top_k
 from quire.plans import sqltext as q
@@ -282,54 +282,22 @@ SELECT mentor_id, avg(epoch_us(ts) - epoch_us(p)) / 1e6 AS avg_gap_seconds FROM
 """
 
 
-def session_calendar_gaps(sessions: DataFrame, bucket: str = "HOUR", hot_rows: int = skew.HOT_KEY_ROWS,
-                          max_hot_keys: int = skew.MAX_HOT_KEYS) -> DataFrame:
+def session_calendar_gaps(sessions: DataFrame, ranges: int | None = None) -> DataFrame:
     """Every timed session with the mentor's previous session time and the calendar gap.
 
-    Rows are windowed per (mentor, time bucket).  An ordinary mentor is one
-    bucket and its rows are windowed whole.  A hot mentor (more than
-    ``hot_rows`` rows, see ``quire.operators.skew``; the broadcast hot list
-    is bounded by ``max_hot_keys``) gets one bucket per ``bucket`` unit of
-    time, and only the lowest ``session_id`` of each instant goes through the
-    window.  Every other row of that instant, copies included, has its own time
-    as the previous one, so however many rows share an instant, no task gathers
-    them: they are counted by an aggregate and expanded again
-    (``skew.expand_counts`` spreads a huge group over tasks).
-
-    The first session of a hot mentor's bucket takes its predecessor from the
-    latest time of the mentor's previous non-empty bucket, found by a window
-    over the per-bucket aggregate (at most one row per bucket); with no hot
-    mentor that branch is empty and adaptive execution drops it.  Sessions
-    sharing a time are taken in ``session_id`` order, so the first of them
-    gets the earlier time and the others a zero gap.
+    Rows are sorted by mentor and time into ranges, and each range receives the last time
+    before it (``ordering.with_previous``), so a mentor or an hour that holds a third of the
+    log is cut like any other.  Copies of a session are counted first and expanded again:
+    the first has the earlier time as the previous one, the others their own.  Of several
+    sessions at one time the lowest ``session_id`` comes first.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    timed = _timed(sessions).select("session_id", "mentor_id", TS)
-    hot = (skew.hot_keys(timed, "mentor_id", hot_rows, max_hot_keys)
-           .select("mentor_id", F.lit(True).alias("_hot")))
-    split = F.when(F.col("_hot"), F.timestamp_diff(bucket, epoch, F.col(TS))).otherwise(F.lit(0).cast("long"))
-    rows = (timed.join(F.broadcast(hot), on="mentor_id", how="left")
-            .select("session_id", "mentor_id", TS, split.alias("bucket"), "_hot"))
-    keys = ["session_id", "mentor_id", TS, "bucket"]
-    ordinary = rows.where(F.col("_hot").isNull()).select(*keys)
-    counted = rows.where(F.col("_hot")).groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    # Both aggregates read the count too, so Spark builds the counted rows once for all their uses.
-    present = F.col("copies") > 0
-    leading = (counted.groupBy("mentor_id", TS, "bucket").agg(F.min(F.when(present, F.col("session_id"))).alias("session_id"))
-               .select(*keys))
-    carry = (counted.groupBy("mentor_id", "bucket")
-             .agg(F.max(F.when(present & F.col("session_id").isNotNull(), F.col(TS))).alias("bucket_last"))
-             .select("mentor_id", "bucket",
-                     F.lag("bucket_last").over(Window.partitionBy("mentor_id").orderBy("bucket"))
-                     .alias("carry_prev")))
-    windowed = ordinary.unionByName(leading).join(carry, on=["mentor_id", "bucket"], how="left")
-    within = F.lag(TS).over(Window.partitionBy("mentor_id", "bucket").orderBy(TS, "session_id"))
-    firsts = windowed.select("session_id", "mentor_id", TS,
-                             F.coalesce(within, F.col("carry_prev")).alias("prev_date_time"))
-    others = (counted.unionByName(leading.withColumn("copies", F.lit(-1).cast("long")))
-              .groupBy(*keys).agg(F.sum("copies").alias("copies")))
-    with_prev = firsts.unionByName(skew.expand_counts(others, "copies").select(
-        "session_id", "mentor_id", TS, F.col(TS).alias("prev_date_time")))
+    counted = _timed(sessions).groupBy("session_id", "mentor_id", TS).agg(F.count("*").alias("copies"))
+    firsts = ordering.with_previous(counted, "mentor_id", [F.asc(TS), F.asc_nulls_last("session_id")], TS,
+                                    "prev_date_time", ranges)
+    others = (skew.expand_counts(firsts.where("copies > 1").withColumn("copies", F.col("copies") - 1), "copies")
+              .withColumn("prev_date_time", F.col(TS)))
+    columns = ["session_id", "mentor_id", TS, "prev_date_time"]
+    with_prev = firsts.select(*columns).unionByName(others.select(*columns))
     months, rest = cal.calendar_gap_parts("prev_date_time", TS)
     rest_seconds = F.floor(rest / F.lit(1_000_000)).cast("long")
     return with_prev.select(

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from quire.functions import calendar as cal
 from quire.functions.numeric import round_ratio
 from quire.functions.text import strip_blanks
+from quire.operators.ordering import quantiles
 from quire.plans import sqltext as q
 from quire.plans.audits import PLACEHOLDER_TIME
 from quire.session import fresh_path
 from quire.sources import tables
+from quire.sources.landing import land
 
 TS = "session_date_time"
 STATUSES = ("finished", "canceled", "scheduled")
@@ -33,14 +35,15 @@ def prepare_sessions(sessions: DataFrame, users: DataFrame, areas: DataFrame) ->
     real_time = F.nullif(F.col(TS), F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
     rows = (sessions.select("session_id", real_time.alias(TS), "mentor_id", "mentee_id", status.alias("session_status"),
                             "mentor_domain_id").distinct())
-    people = users.select("user_id").distinct()
+    people = users.select("user_id")  # unique, and without an aggregate Spark can split a busy mentor's join
     rows = (rows.join(people.select(F.col("user_id").alias("mentor_id"), F.lit(True).alias("known_mentor")), "mentor_id", "left")
             .join(people.select(F.col("user_id").alias("mentee_id"), F.lit(True).alias("known_mentee")), "mentee_id", "left")
-            .join(areas.select(F.col("id").alias("mentor_domain_id"), F.col("name").alias("area_name")), "mentor_domain_id", "left"))
+            .join(areas.select(F.col("id").alias("mentor_domain_id"), F.col("name").alias("area_name"),
+                               F.lit(True).alias("known_area")), "mentor_domain_id", "left"))
     faults = {TS: F.col(TS).isNull(), "mentor_id": F.col("known_mentor").isNull(),
               "mentee_id": F.col("known_mentee").isNull(),
               "session_status": ~F.coalesce(F.col("session_status").isin(*STATUSES), F.lit(False)),
-              "mentor_domain_id": F.col("area_name").isNull()}
+              "mentor_domain_id": F.col("known_area").isNull()}
     problems = F.array_compact(F.array(*[F.when(fault, F.lit(name)) for name, fault in faults.items()]))
     return rows.select("session_id", TS, "mentor_id", "mentee_id", "session_status", "mentor_domain_id", "area_name",
                        problems.alias("problems"))
@@ -79,7 +82,8 @@ def cancellation_lead_time(sessions: DataFrame, changes: DataFrame, areas: DataF
     """How many hours before the planned start sessions are cancelled, by subject-area name.
 
     A session counts as cancelled by its latest logged cancellation.  Both logs
-    are reduced to one row for each session before they meet.
+    are reduced to one row for each session before they meet.  Nearly every lead time is
+    different, so quartiles are found by rank in sorted ranges.
     """
     canceled = (sessions.where((F.col("session_status") == "canceled") & F.col(TS).isNotNull()
                                & (F.col(TS) != F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz")))
@@ -88,12 +92,14 @@ def cancellation_lead_time(sessions: DataFrame, changes: DataFrame, areas: DataF
               .groupBy("session_id").agg(F.max("changed_at").alias("canceled_at")))
     lead = cal.elapsed_micros("canceled_at", TS) / F.lit(3_600_000_000)
     names = areas.select(F.col("id").alias("mentor_domain_id"), "name")
-    per = (canceled.join(latest, "session_id", "left").join(names, "mentor_domain_id", "left")
-           .select("name", lead.alias("lead")).groupBy("name")
-           .agg(F.count(F.lit(1)).alias("n_canceled"), F.count("lead").alias("n_logged"),
-                F.count_if(F.col("lead") < 0).alias("n_after_start"), F.percentile("lead", [0.25, 0.5, 0.75]).alias("q")))
-    return per.select("name", "n_canceled", "n_logged", "n_after_start",
-                      *[F.col("q")[k].alias(f"q{p}") for k, p in enumerate((25, 50, 75))])
+    leads = land(canceled.join(latest, "session_id", "left").join(names, "mentor_domain_id", "left")
+                 .select("name", lead.alias("lead")), "lead-times")
+    per = leads.groupBy("name").agg(F.count(F.lit(1)).alias("n_canceled"), F.count("lead").alias("n_logged"),
+                                    F.count_if(F.col("lead") < 0).alias("n_after_start"))
+    order = quantiles(leads, "name", "lead", [0.25, 0.5, 0.75]).withColumnRenamed("name", "area")
+    return per.join(order, per["name"].eqNullSafe(order["area"]), "left").select(
+        "name", "n_canceled", "n_logged", "n_after_start",
+        *[F.col("q")[k].alias(f"q{p}") for k, p in enumerate((25, 50, 75))])
 
 
 CANCELLATION_LEAD_TIME_SQL = f"""

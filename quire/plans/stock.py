@@ -33,7 +33,7 @@ def abc_xyz_analysis(lines: DataFrame, a_share: float = 0.8, b_share: float = 0.
     parts = (quarters.groupBy("l_partkey")
              .agg(F.sum("cents").alias("cents"), F.sum("quantity").alias("total"), F.collect_list("quantity").alias("sales"))
              .withColumn("n_quarters", count).withColumn("mean_quantity", F.col("total") / F.col("n_quarters"))
-             .withColumn("band", F.floor(F.log2("cents") * 1000)))
+             .withColumn("band", F.floor(F.log2(F.greatest("cents", F.lit(1))) * 1000)))
     mean = F.col("mean_quantity")
     squares = (F.aggregate(F.transform("sales", lambda sale: F.pow(sale - mean, 2)), F.lit(0.0), lambda total, one: total + one)
                + (F.col("n_quarters") - F.size("sales")) * F.pow(mean, 2))

@@ -35,10 +35,10 @@ def test_matches_sql(spark, root, duck, name, job, sql, ordered):
     assert_same(job(spark, root), duck, sql, ordered=ordered)
 
 
-def test_calendar_gaps_with_split_hot_mentors_match_sql(spark, root, duck):
+def test_calendar_gaps_over_many_ranges_match_sql(spark, root, duck):
     from quire.sources import tables
 
-    split = a.session_calendar_gaps(tables.sessions(spark, root), hot_rows=100)
+    split = a.session_calendar_gaps(tables.sessions(spark, root), ranges=50)
     assert_same(split, duck, a.SESSION_CALENDAR_GAPS_SQL)
 
 

@@ -69,8 +69,8 @@ def test_calendar_gap_borrows_the_earlier_month(spark):
     assert elapsed == {1: 2_505_600.0, 2: None}
 
 
-@pytest.mark.parametrize("hot_rows", [None, 50, 0], ids=["none_hot", "one_hot", "all_hot"])
-def test_calendar_gaps_match_brute_force_across_buckets_and_hot_mentor(spark, hot_rows):
+@pytest.mark.parametrize("ranges", [None, 3, 60])
+def test_calendar_gaps_match_brute_force_across_ranges_and_hot_mentor(spark, ranges):
     import random
 
     rng = random.Random(7)
@@ -84,9 +84,8 @@ def test_calendar_gaps_match_brute_force_across_buckets_and_hot_mentor(spark, ho
     rows.append((5, rows[5][1], rows[5][2], 1, "finished", 1))      # an exact copy
     rows += [(7, rows[7][1], rows[7][2], 1, "finished", 1)] * 40       # a large group of copies
     s = sessions(spark, rows)
-    split = {} if hot_rows is None else {"hot_rows": hot_rows}
     got = sorted((r.session_id, r.prev_date_time, r.gap_seconds)
-                 for r in a.session_calendar_gaps(s, **split).collect())
+                 for r in a.session_calendar_gaps(s, ranges).collect())
 
     def months(t):
         return t.year * 12 + t.month
@@ -336,3 +335,20 @@ def test_time_then_id_key_orders_like_the_pair_in_any_time_zone(spark):
         assert r.m == (r.t - base) // dt.timedelta(microseconds=1)
     by_key = [(r.t, r.i) for r in sorted(got, key=lambda r: r.k)]
     assert by_key == sorted((r.t, r.i) for r in got)
+
+
+def test_gaps_keep_sessions_without_an_id(spark):
+    s = sessions(spark, [(1, ts("2022-01-01 10:00:00"), 1, 1, "finished", 1), (None, ts("2022-01-01 11:00:00"), 1, 1, "finished", 1),
+                         (2, ts("2022-01-01 12:00:00"), 1, 1, "finished", 1)])
+    found = {r.session_id: r.prev_date_time for r in a.session_calendar_gaps(s).collect()}
+    assert found == {1: None, None: ts("2022-01-01 10:00:00"), 2: ts("2022-01-01 11:00:00")}
+
+
+def test_known_area_without_a_name_is_sound(spark):
+    from quire.plans import bookings
+
+    s = sessions(spark, [(1, ts("2022-01-01 10:00:00"), 1, 2, "finished", 5), (2, ts("2022-01-01 10:00:00"), 1, 2, "finished", 6)])
+    people = spark.createDataFrame([(1, "mentor", 1), (2, "mentee", 1)], "user_id long, role string, region_id long")
+    areas = spark.createDataFrame([(5, None)], "id long, name string")
+    found = {r.session_id: r.problems for r in bookings.prepare_sessions(s, people, areas).collect()}
+    assert found == {1: [], 2: ["mentor_domain_id"]}

@@ -58,10 +58,9 @@ def test_set_based_jobs_reduce_the_log_to_distinct_pairs_once(spark, root):
         assert not re.search(r"partial_collect[^\n]*\n[^\n]*(Project|Filter|FileScan)", "\n".join(lines))
 
 
-def test_calendar_gaps_window_is_split_by_bucket_and_hot_list_is_broadcast(spark, root):
+def test_calendar_gaps_window_is_split_by_range(spark, root):
     text = plan(a.session_calendar_gaps_job(spark, root))
-    assert "BroadcastExchange" in text
-    assert re.search(r"windowspecdefinition\(mentor_id#\d+L, bucket#\d+L, session_date_time", text)
+    assert re.search(r"windowspecdefinition\(_range#\d+, mentor_id#\d+L, _place", text)
     assert not re.search(r"windowspecdefinition\(mentor_id#\d+L, session_date_time", text)
 
 
