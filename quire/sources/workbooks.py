@@ -1,14 +1,14 @@
 """Ingest a folder of spreadsheet (.xlsx) survey exports into one table.
 
-A workbook is a zip archive and cannot be split, so each file is one unit of
-work: ``binaryFile`` lists and reads the files, and ``mapInPandas`` decodes
-each one on an executor with the standard library (``zipfile`` and
-``xml.etree``), reading cell values only.  Rows are decoded one by one and
-handed on in chunks, so a task holds one compressed file and its shared strings.
+A workbook is a zip archive that Spark cannot split, so each file is first taken apart
+into its sheets, with the number of rows before each.  The sheets are then decoded by
+tasks of their own with the standard library (``zipfile`` and ``xml.etree``), reading cell
+values only.  Rows are decoded one by one and handed on in chunks, so a task holds one
+compressed sheet and its shared strings.
 Every sheet row becomes one output row with its file name and row number; an
 export that is longer than a sheet goes on in the next sheet, and its numbering
 with it.  Cells stay text, date cells in the form of submission times, and
-typing is done afterwards with Spark casts.  Parallelism is the number of files.
+typing is done afterwards with Spark casts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import os
 import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import islice
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ SHEET_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 CHUNK_ROWS = 10_000
+COPIED_BYTES = 1 << 20
+ROW_TAG = re.compile(rb'<(?:\w+:)?row\b(?:[^>]*?\sr="(\d+)")?')
 # Numbers of the built-in formats that show a date or time.
 DATE_FORMATS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 46, 47}
 
@@ -77,11 +80,12 @@ def _date_text(serial: str, first_day: dt.datetime) -> str:
     return moment.isoformat(" ", "milliseconds")
 
 
-def read_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
+def read_sheet_rows(content: bytes, only: int | None = None, start: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
     """(row number, {column index: cell text}) for each row of a workbook's sheets.
 
     The first sheet keeps its own row numbers.  Later sheets repeat the header,
-    which is left out, and their rows are numbered on from the sheet before.
+    which is left out, and their rows are numbered on from the sheet before.  With
+    ``only``, just that sheet is read, and ``start`` rows lie before it.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         strings, dates, last = _part(book, "xl/sharedStrings.xml"), _date_styles(book), 0
@@ -100,7 +104,9 @@ def read_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             return _date_text(stored, first_day) if cell.get("s") in dates and kind in (None, "n") else stored
 
         for number, path in enumerate(_sheet_paths(book)):
-            before, at, rows = last - 1 if number else 0, 0, None
+            if only not in (None, number):
+                continue
+            before, at, rows = start if only is not None else last - 1 if number else 0, 0, None
             with book.open(path) as sheet:
                 for event, node in ElementTree.iterparse(sheet, ("start", "end")):
                     if event == "start" and node.tag == f"{SHEET_NS}sheetData":
@@ -118,6 +124,37 @@ def read_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
                     rows.remove(node)
 
 
+def split_sheets(content: bytes) -> Iterator[tuple[int, int, bytes]]:
+    """Each sheet's number, the rows before it, and the workbook without the other sheets."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        sheets, start = _sheet_paths(book), 0
+        for number, path in enumerate(sheets):
+            own, at, rest = io.BytesIO(), 0, b""
+            with zipfile.ZipFile(own, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as part:
+                for name in book.namelist():
+                    if name not in sheets:
+                        part.writestr(name, book.read(name))
+                with book.open(path) as source, part.open(path, "w", force_zip64=True) as target:
+                    while piece := source.read(COPIED_BYTES):
+                        target.write(piece)
+                        tags, bracket, rest = (rest + piece).rpartition(b">")
+                        for row in ROW_TAG.finditer(tags + bracket):
+                            at = int(row[1] or at + 1)
+            yield number, start, own.getvalue()
+            start += max(at - 1, 0)
+
+
+def _cut_into_sheets(batches):
+    import pandas as pd
+
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            header = next((cells for _, cells in read_sheet_rows(content, only=0)), {})
+            for number, start, part in split_sheets(content):
+                yield pd.DataFrame({"path": [path], "sheet": [number], "start": [start], "columns": [list(header)],
+                                    "headers": [list(header.values())], "content": [part]})
+
+
 def _decoder(columns: Mapping[str, str]):
     names = ["source_file", "row_id", *columns.values()]
 
@@ -125,13 +162,11 @@ def _decoder(columns: Mapping[str, str]):
         import pandas as pd
 
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                where: dict[str, int] | None = None
+            for path, sheet, start, places, headers, content in batch.itertuples(index=False, name=None):
+                where = {name.strip(): int(i) for i, name in zip(places, headers)}
                 records = []
-                for number, cells in read_sheet_rows(content):
-                    if where is None:
-                        where = {name.strip(): i for i, name in cells.items()}
-                        continue
+                rows = read_sheet_rows(content, sheet, start)
+                for number, cells in rows if sheet else islice(rows, 1, None):
                     records.append((os.path.basename(path), number, *(cells.get(where.get(header)) for header in columns)))
                     if len(records) == CHUNK_ROWS:
                         yield pd.DataFrame.from_records(records, columns=names)
@@ -147,13 +182,19 @@ def ingest_workbooks(spark: SparkSession, folder: str, columns: Sequence[str] |
     it gets.  Output columns: ``source_file``, ``row_id`` (row number, the header
     being row 1) and one text column for each of them; a header absent from a file
     gives nulls.
+
+    A first pass only takes the files apart, so the sheets of a long workbook are decoded
+    by different tasks.
     """
     named = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", True).load(folder).select("path", "content"))
     schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_id", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in named.values()])
-    return files.mapInPandas(_decoder(named), schema)
+    sheets = files.mapInPandas(_cut_into_sheets, "path string, sheet int, start long, columns array<int>, "
+                                                 "headers array<string>, content binary")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sheets.repartition(tasks, "path", "sheet").mapInPandas(_decoder(named), schema)
 
 
 def type_columns(df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -17,6 +17,8 @@ left off:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,8 +88,12 @@ def start_genre_counts(stream: DataFrame, out_path: str, checkpoint: str, availa
     return _start_counts(genre_counts(stream), out_path, checkpoint, available_now)
 
 
-def latest_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
-    """The newest committed snapshot of a running count table."""
-    snaps = spark.read.parquet(out_path)
+def latest_snapshot(spark: SparkSession, out_path: str, counts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The newest committed snapshot of a running count table, empty before the first answer.
+
+    ``counts`` is the function that makes the counts, ``daily_counts`` or ``genre_counts``.
+    """
+    columns = counts(spark.createDataFrame([], RESPONSES_SCHEMA)).schema
+    snaps = spark.read.schema(columns.add(SNAPSHOT_COLUMN, "long").add(SLOT_COLUMN, "int")).parquet(out_path)
     newest = snaps.select(F.max(SNAPSHOT_COLUMN)).scalar()
     return snaps.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN, SLOT_COLUMN)
