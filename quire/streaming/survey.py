@@ -94,6 +94,6 @@ def latest_snapshot(spark: SparkSession, out_path: str, counts: Callable[[DataFr
     ``counts`` is the function that makes the counts, ``daily_counts`` or ``genre_counts``.
     """
     columns = counts(spark.createDataFrame([], RESPONSES_SCHEMA)).schema
-    snaps = spark.read.schema(columns.add(SNAPSHOT_COLUMN, "long").add(SLOT_COLUMN, "int")).parquet(out_path)
+    snaps = spark.read.schema(columns.add(SNAPSHOT_COLUMN, "long").add(SLOT_COLUMN, "integer")).parquet(out_path)
     newest = snaps.select(F.max(SNAPSHOT_COLUMN)).scalar()
     return snaps.where(F.col(SNAPSHOT_COLUMN) == newest).drop(SNAPSHOT_COLUMN, SLOT_COLUMN)
