@@ -39,7 +39,7 @@ TRAIN_CHARS = 2_500_000
 ROUNDS = 4
 BATCH = 128
 LEARNING_RATE = 0.05
-SLICE = 1 << 20
+SLICE = 1 << 19
 WORDS_AT_ONCE = 1 << 14
 TEXTS_AT_ONCE = 256
 BEGINNINGS = (2, 3, 4, 5)
