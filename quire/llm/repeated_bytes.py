@@ -1,11 +1,10 @@
 """Remove passages that stood somewhere before, to the byte.
 
 A byte goes when a string of ``LENGTH`` bytes that covers it also starts earlier in
-the corpus.  Strings are ranked by prefix doubling: equal strings of one length get
-equal ranks, the pair of ranks at a position and half-way on ranks the string of
-double length, and positions whose string is unique leave before the next length.
+the corpus.  Equal strings are told by their hashes, first of half the length and then
+of the whole, and positions whose shorter string is unique leave before the longer one.
 
-Ranking every position would cost many times the corpus, so the first length ranks
+Hashing every position would send many times the corpus, so the first length looks at
 anchors only.  The anchor of a string is the place in its first half where the hash
 of the next few bytes is lowest.  It depends on nothing but the string, so equal
 strings have equal anchors, and neighbouring strings share one: a run.
