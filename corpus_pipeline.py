@@ -22,8 +22,21 @@ from quire.sources.landing import land
 from quire.sources.tables import scan_table
 
 
+BATCH_BYTES = 8 << 20
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    """Let texts reach Python in batches of about ``BATCH_BYTES``.
+
+    Spark's own bound is 64 MB, and an executor holds several batches for each core: in
+    Arrow's buffers, in the socket and in the worker.  The setting stays for the session.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score below one half, learned from the table of labels."""
+    _send_small_batches(spark)
     labels = scan_table(spark, root, "labels", ["doc_id", "toxic"])
     return score_toxicity(docs, labels, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
 
@@ -34,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Documents are told apart by their place in the files, so copies go even where they
     share a key or have none.  Documents without words are no copies of each other.
     """
+    _send_small_batches(spark)
     placed = docs.withColumn("_place", F.monotonically_increasing_id())
     repeats = (near_duplicates(placed.select(F.col("_place").alias("doc_id"), "text")).where("doc_id != component_id")
                .select(F.col("doc_id").alias("_place")))
@@ -56,6 +70,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document and the text that they decode to."""
+    _send_small_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return (encode_documents(docs, tokenizer)
             .select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded"))
