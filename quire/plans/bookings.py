@@ -3,7 +3,7 @@ regions that meet, and the load in each week of the month."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions import calendar as cal
@@ -22,6 +22,14 @@ STATUSES = ("finished", "canceled", "scheduled")
 STATUS_RECODES = {"cancelled": "canceled"}
 
 
+def unified_status(column: str) -> Column:
+    """A session status trimmed, in lower case and in the reports' own spelling."""
+    status = F.lower(strip_blanks(column))
+    for old, new in STATUS_RECODES.items():
+        status = F.when(status == old, new).otherwise(status)
+    return status
+
+
 def prepare_sessions(sessions: DataFrame, users: DataFrame, areas: DataFrame) -> DataFrame:
     """Each session once, with a unified status, its area's name and a list of its problems.
 
@@ -29,11 +37,9 @@ def prepare_sessions(sessions: DataFrame, users: DataFrame, areas: DataFrame) ->
     area or status; it is empty for a sound session.  Copies collapse in an
     aggregate that combines them on each task.
     """
-    status = F.lower(strip_blanks("session_status"))
-    for old, new in STATUS_RECODES.items():
-        status = F.when(status == old, new).otherwise(status)
     real_time = F.nullif(F.col(TS), F.lit(PLACEHOLDER_TIME).cast("timestamp_ntz"))
-    rows = (sessions.select("session_id", real_time.alias(TS), "mentor_id", "mentee_id", status.alias("session_status"),
+    rows = (sessions.select("session_id", real_time.alias(TS), "mentor_id", "mentee_id",
+                            unified_status("session_status").alias("session_status"),
                             "mentor_domain_id").distinct())
     people = users.select("user_id")  # unique, and without an aggregate Spark can split a busy mentor's join
     rows = (rows.join(people.select(F.col("user_id").alias("mentor_id"), F.lit(True).alias("known_mentor")), "mentor_id", "left")

@@ -42,7 +42,8 @@ def response_stream(spark: SparkSession, landing: str, max_files_per_trigger: in
     return reader.parquet(landing)
 
 
-def _trigger(writer, available_now: bool):
+def with_trigger(writer, available_now: bool):
+    """Run once over all that has arrived, or every 30 seconds."""
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
@@ -50,7 +51,7 @@ def start_prepare(stream: DataFrame, out_path: str, checkpoint: str, available_n
     """Append prepared rows of every arriving answer to the Parquet table at ``out_path``."""
     writer = (prepare_responses(stream).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", out_path))
-    return _trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def _snapshot_writer(out_path: str):
@@ -64,7 +65,7 @@ def _snapshot_writer(out_path: str):
 def _start_counts(counts: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_snapshot_writer(out_path)))
-    return _trigger(writer, available_now).start()
+    return with_trigger(writer, available_now).start()
 
 
 def daily_counts(stream: DataFrame) -> DataFrame:
