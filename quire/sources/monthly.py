@@ -12,7 +12,7 @@ import uuid
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,22 +23,38 @@ MONTH, STATE = "month_start", "state"
 _LIST = f"{MONTH} date, number long, {STATE} string"
 
 
-def _enter(spark: SparkSession, path: str, rows: DataFrame, months: list, number: int) -> None:
-    """Store ``rows``, which hold all there is of ``months``, as their current state."""
+def _store(rows: DataFrame, path: str) -> str:
+    """Write ``rows`` by month beside the current ones and name their state."""
     state = uuid.uuid4().hex
     rows.write.partitionBy(MONTH).parquet(os.path.join(path, "data", f"{STATE}={state}"))
+    return state
+
+
+def _enter(spark: SparkSession, path: str, state: str, months: list, number: int) -> None:
+    """Make ``state``, which holds all there is of ``months``, their current one."""
     (spark.createDataFrame([(month, number, state) for month in months], _LIST).coalesce(1)
      .write.mode("append").parquet(os.path.join(path, "months")))
 
 
+def _months(rows: DataFrame) -> list:
+    return [row[0] for row in rows.select(MONTH).distinct().collect()]
+
+
+def in_months(months: list) -> Column:
+    """Whether a row's ``month_start`` is one of ``months``, null included."""
+    return reduce(or_, [F.equal_null(MONTH, F.lit(month).cast("date")) for month in months], F.lit(False))
+
+
 def _by_month(rows: DataFrame, time: str) -> DataFrame:
     return rows.withColumn(MONTH, cal.month_start(time))
 
 
 def create_by_month(rows: DataFrame, path: str, time: str) -> None:
     """Store ``rows`` by the month of ``time`` under a new ``path``; rows without a time form a month of their own."""
-    landed = land(_by_month(rows, time), "by-month")
-    _enter(rows.sparkSession, path, landed, [row[0] for row in landed.select(MONTH).distinct().collect()], 0)
+    spark, rows = rows.sparkSession, _by_month(rows, time)
+    state = _store(rows, path)
+    stored = spark.read.schema(rows.schema).parquet(os.path.join(path, "data", f"{STATE}={state}"))
+    _enter(spark, path, state, _months(stored), 0)
 
 
 def read_by_month(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -60,15 +76,14 @@ def merge_by_month(export: DataFrame, path: str, key: str, time: str) -> list:
     """
     spark, columns = export.sparkSession, export.columns
     stored = read_by_month(spark, path, export.schema)
-    fresh = export.distinct()
-    equal = [fresh[column].eqNullSafe(stored[column]) for column in columns]
-    changed = land(_by_month(fresh.join(stored, equal, "left_anti"), time), "changed")
+    fresh = land(_by_month(export.distinct(), time), "export")
+    # A row that is stored as it is lies in its own month, an older state of it in any.
+    own = stored.where(in_months(_months(fresh)))
+    changed = land(fresh.join(own, [fresh[column].eqNullSafe(own[column]) for column in columns], "left_anti"), "changed")
     keys = changed.select(key)
-    months = [row[0] for row in stored.join(keys, key, "left_semi").select(MONTH)
-              .unionByName(changed.select(MONTH)).distinct().collect()]
+    months = _months(stored.select(key, MONTH).join(keys, key, "left_semi").select(MONTH).unionByName(changed.select(MONTH)))
     if months:
-        touched = reduce(or_, [F.equal_null(MONTH, F.lit(month).cast("date")) for month in months])
         number = spark.read.schema(_LIST).parquet(os.path.join(path, "months")).agg(F.coalesce(F.max("number"), F.lit(-1))).first()[0] + 1
-        kept = stored.where(touched).join(keys, key, "left_anti").select(*changed.columns)
-        _enter(spark, path, kept.unionByName(changed), months, number)
+        kept = stored.where(in_months(months)).join(keys, key, "left_anti").select(*changed.columns)
+        _enter(spark, path, _store(kept.unionByName(changed), path), months, number)
     return months
