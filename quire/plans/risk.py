@@ -59,8 +59,10 @@ def cancellation_risk(sessions: DataFrame) -> DataFrame:
     rows = timed.select("session_id", TS, "mentor_id", "mentee_id", "mentor_domain_id", status.alias("status")).distinct()
     latest = timed.agg(cal.month_start(F.max(TS))).first()[0]
     target = cal.month_start(TS) == F.lit(latest).cast("date")
+    # Sessions to learn from are needed without their id and time.
     rows = land(rows.where(target | F.col("status").isin("canceled", "finished")).select(
-        "session_id", TS, "mentor_id", "mentee_id", "mentor_domain_id", F.hour(TS).alias("hour"), F.weekday(TS).alias("weekday"),
+        F.when(target, F.col("session_id")).alias("session_id"), F.when(target, F.col(TS)).alias(TS),
+        "mentor_id", "mentee_id", "mentor_domain_id", F.hour(TS).alias("hour"), F.weekday(TS).alias("weekday"),
         target.alias("target"), F.when(~target, (F.col("status") == "canceled").cast("int")).alias("canceled")), "risk-sessions")
     n, canceled = rows.agg(F.count("canceled"), F.sum("canceled")).first()
     found = ["session_id", "mentor_id", TS]
@@ -70,8 +72,8 @@ def cancellation_risk(sessions: DataFrame) -> DataFrame:
     rows = rows.withColumn("log_odds", _log_odds(F.lit((canceled + 0.5) / (n + 1))))
     for factor in FACTORS:
         effects = key_effects(rows, factor)
-        rows = land(rows.join(effects, rows[factor].eqNullSafe(effects["key"]), "left")
-                    .withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0))).drop("key", "effect"), "risk-sessions")
+        rows = (rows.join(effects, rows[factor].eqNullSafe(effects["key"]), "left")
+                .withColumn("log_odds", F.col("log_odds") + F.coalesce("effect", F.lit(0.0))).drop("key", "effect"))
     risk = F.greatest(F.lit(LEAST_RISK), F.least(F.lit(1 - LEAST_RISK), 1 / (1 + F.exp(-F.col("log_odds")))))
     return rows.where("target").select(*found, risk.alias("risk"), F.lit(canceled / n).alias("base_rate"))
 

@@ -59,3 +59,11 @@ def test_no_worse_than_the_base_rate(spark, root):
         return -sum(math.log(r[column] if r.session_status == "canceled" else 1 - r[column]) for r in found) / len(found)
 
     assert loss("risk") <= 1.01 * loss("base_rate")
+
+
+def test_sessions_are_stored_once(spark, monkeypatch):
+    stored, land = [], risk.land
+    monkeypatch.setattr(risk, "land", lambda frame, name: stored.append(name) or land(frame, name))
+    rows = [(k, dt.datetime(2022, 5 + k % 2, 3, k % 24), k % 5, k % 7, ("canceled", "finished")[k % 3 > 0], 1) for k in range(60)]
+    assert len(estimates(spark, rows)) == 30
+    assert stored.count("risk-sessions") == 1
