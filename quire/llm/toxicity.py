@@ -285,6 +285,12 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> list[tuple[int, str,
     return sorted(map(tuple, sized.where(fits).select("doc_id", "text", "toxic").collect()))
 
 
+def learn(spark: SparkSession, rows: list[tuple[int, str, int]]) -> RecurrentScorer:
+    """Train on a sample in a task, as what training needs would stay in the driver's memory."""
+    sample = [row[1] for row in rows], [int(row[2]) for row in rows]
+    return spark.sparkContext.parallelize([sample], 1).map(lambda part: fit(*part)).first()
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
     """Add a score from 0 to 1 to ``docs``, by default as ``toxicity``.
 
@@ -293,8 +299,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
     and empty texts score near 0.  A column of ``docs`` that is named as the score is
     replaced.
     """
-    rows = training_sample(docs, labels)
-    model = fit([row[1] for row in rows], [int(row[2]) for row in rows])
+    model = learn(docs.sparkSession, training_sample(docs, labels))
     docs = docs.drop(column)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

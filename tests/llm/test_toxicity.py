@@ -105,3 +105,10 @@ def test_sample_is_bounded_and_drawn_by_key(spark, monkeypatch):
     rows = tox.training_sample(docs, labels)
     assert len(rows) == 12 and {row[2] for row in rows} == {0, 1} and all(row[1] == "x" * 9 for row in rows)
     assert rows == tox.training_sample(docs.repartition(3), labels)
+
+
+def test_training_spares_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(tox, "Words", None)  # in this process only
+    docs = spark.createDataFrame([(1, "numpty ta"), (2, "ri mo")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, toxic int")
+    assert tox.score_toxicity(docs, labels).count() == 2
