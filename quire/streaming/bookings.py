@@ -7,11 +7,14 @@ they arrive and the state grows with the freed slots, not with the log.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quire.functions import calendar as cal
+from quire.session import fresh_path
 from quire.streaming.survey import with_trigger
 
 TS = "session_date_time"
@@ -19,6 +22,7 @@ CHANGES_SCHEMA = "change_id long, session_id long, changed_at timestamp_ntz, cha
 FREED_SCHEMA = ("change_id long, session_id long, mentor_id long, mentor_domain_id long, session_date_time timestamp_ntz, "
                 "canceled_at timestamp_ntz, hours_left double")
 HOUR = 3_600_000_000
+BUCKET_ROWS = 1 << 20
 
 
 def change_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,6 +33,22 @@ def change_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing)
 
 
+def sessions_by_id(sessions: DataFrame) -> DataFrame:
+    """Store once, in buckets by id, what the stream needs of the session table.
+
+    Each micro-batch then moves only its own log entries for the join, never the sessions.
+    """
+    spark = sessions.sparkSession
+    timed = sessions.select("session_id", "mentor_id", "mentor_domain_id", TS).where(F.col(TS).isNotNull())
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-timed.count() // BUCKET_ROWS))
+    name = f"sessions_by_id_{uuid.uuid4().hex}"
+    (timed.repartition(buckets, "session_id").write.bucketBy(buckets, "session_id")
+     .option("path", fresh_path(spark, "sessions_by_id")).option("compression", "zstd").saveAsTable(name))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return stored
+
+
 def freed_slots(changes: DataFrame, sessions: DataFrame, notice: float = 24) -> DataFrame:
     """Cancellations logged at most ``notice`` hours before the planned start, one row per log entry.
 

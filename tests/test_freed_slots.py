@@ -42,3 +42,17 @@ def test_copies_in_later_files_and_a_batch_cut_off(spark, tmp_path):
     run()
     found = spark.read.schema(bookings.FREED_SCHEMA).parquet(out).collect()
     assert sorted((r.change_id, r.mentor_id, r.hours_left) for r in found) == [(9, 7, 3.0), (10, 7, 0.5), (12, 7, 24.0)]
+
+
+def test_stored_sessions_are_not_moved_again(spark, root, duck):
+    changes = tables.scan_table(spark, root, "booking_changes")
+    stored = bookings.sessions_by_id(tables.sessions(spark, root))
+    assert_same(bookings.freed_slots(changes, stored), duck, bookings.FREED_SLOTS_SQL)
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("sessions_by_id")]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = bookings.freed_slots(changes, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange for the log's entries, one to tell copies of them apart.
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2
